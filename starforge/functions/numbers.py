@@ -20,34 +20,40 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 EXACT_DECIMAL = "decimal(38,18)"
 
 
-def _number_text(c: Column) -> Column:
-    """The stripped cell when it is a number, else null (missing cells are null too)."""
-    s = strip_text(scrub_missing(c))
-    return F.when(s.rlike(NUMBER_PATTERN), s)
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def parse_decimal(c: Column | str) -> Column:
-    """Exact decimal value of a numeric cell; null when not a number or out of range."""
-    c = F.col(c) if isinstance(c, str) else c
-    return _number_text(c).try_cast(EXACT_DECIMAL)
+def _stripped(c: Column | str, stripped: bool) -> Column:
+    c = _col(c)
+    return c if stripped else strip_text(scrub_missing(c))
 
 
-def parse_double(c: Column | str) -> Column:
+def parse_decimal(c: Column | str, stripped: bool = False) -> Column:
+    """Exact decimal value of a numeric cell; null when not a number or out of range.
+
+    With ``stripped=True`` the input is already scrubbed and stripped text.
+    """
+    s = _stripped(c, stripped)
+    return F.when(s.rlike(NUMBER_PATTERN), s).try_cast(EXACT_DECIMAL)
+
+
+def parse_double(c: Column | str, stripped: bool = False) -> Column:
     """Double value of a numeric cell, else null. Zero and out-of-range values are kept."""
-    c = F.col(c) if isinstance(c, str) else c
-    return _number_text(c).try_cast("double")
+    s = _stripped(c, stripped)
+    return F.when(s.rlike(NUMBER_PATTERN), s).try_cast("double")
 
 
-def parse_whole_long(c: Column | str) -> Column:
+def parse_whole_long(c: Column | str, stripped: bool = False) -> Column:
     """64-bit integer of a numeric cell whose exact value is whole, else null.
 
     ``4000123.0`` and ``4.000123e6`` give 4000123; ``4000123.5`` and ``1e19`` give null.
     """
-    d = parse_decimal(c)
+    d = parse_decimal(c, stripped)
     return F.when(d == F.floor(d), d.try_cast("long"))
 
 
-def clean_count(c: Column | str) -> Column:
+def clean_count(c: Column | str, stripped: bool = False) -> Column:
     """A casualty count: the number rounded half to even, else 0 (also when out of range)."""
-    d = parse_decimal(c)
+    d = parse_decimal(c, stripped)
     return F.coalesce(F.bround(d, 0).try_cast("long"), F.lit(0).cast("long"))

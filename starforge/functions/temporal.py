@@ -25,10 +25,14 @@ def _int(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(text, pattern, group).try_cast("int")
 
 
-def crash_date_parts(c: Column | str) -> tuple[Column, Column, Column]:
-    """(year, month, day) integers of a date cell, each null when the text has no date shape."""
+def _stripped(c: Column | str, stripped: bool) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    s = strip_text(scrub_missing(c))
+    return c if stripped else strip_text(scrub_missing(c))
+
+
+def crash_date_parts(c: Column | str, stripped: bool = False) -> tuple[Column, Column, Column]:
+    """(year, month, day) integers of a date cell, each null when the text has no date shape."""
+    s = _stripped(c, stripped)
     iso = s.rlike(ISO_DATE)
     us = s.rlike(US_DATE)
     year = F.when(iso, _int(s, ISO_DATE, 1)).when(us, _int(s, US_DATE, 3))
@@ -37,10 +41,9 @@ def crash_date_parts(c: Column | str) -> tuple[Column, Column, Column]:
     return year, month, day
 
 
-def crash_time_parts(c: Column | str) -> tuple[Column, Column, Column]:
+def crash_time_parts(c: Column | str, stripped: bool = False) -> tuple[Column, Column, Column]:
     """(hour, minute, second) of a clock-time cell, all null unless the time is valid."""
-    c = F.col(c) if isinstance(c, str) else c
-    s = strip_text(scrub_missing(c))
+    s = _stripped(c, stripped)
     h = _int(s, CLOCK, 1)
     m = _int(s, CLOCK, 2)
     sec = F.coalesce(F.when(F.regexp_extract(s, CLOCK, 4) != "", _int(s, CLOCK, 4)), F.lit(0))
@@ -48,23 +51,24 @@ def crash_time_parts(c: Column | str) -> tuple[Column, Column, Column]:
     return F.when(ok, h), F.when(ok, m), F.when(ok, sec)
 
 
-def crash_date_valid(c: Column | str) -> Column:
+def crash_date_valid(c: Column | str, stripped: bool = False) -> Column:
     """True when the date cell names a real calendar date."""
-    y, mo, d = crash_date_parts(c)
+    y, mo, d = crash_date_parts(c, stripped)
     return F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0)).isNotNull()
 
 
-def crash_timestamp(date_col: Column | str, time_col: Column | str) -> Column:
+def crash_timestamp(date_col: Column | str, time_col: Column | str, stripped: bool = False) -> Column:
     """Wall-clock ``timestamp_ntz`` of a date and a time cell; null if either is invalid."""
-    y, mo, d = crash_date_parts(date_col)
-    h, mi, s = crash_time_parts(time_col)
+    y, mo, d = crash_date_parts(date_col, stripped)
+    h, mi, s = crash_time_parts(time_col, stripped)
     return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
 
 
 def weekday_name(d: Column | str) -> Column:
     """Full English day name of a date or timestamp, independent of locale and zone."""
     d = F.col(d) if isinstance(d, str) else d
-    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.dayofweek(d))
+    names = F.array(*[F.lit(n) for n in DAY_NAMES])
+    return F.when(d.isNotNull(), F.element_at(names, F.dayofweek(d)))
 
 
 def clock_time(ts: Column | str) -> Column:

@@ -66,28 +66,36 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def null_if_blank(c: Column | str) -> Column:
-    """Strip a scrubbed cell; an empty result or exactly ``nan`` becomes null."""
-    s = strip_text(scrub_missing(c))
+def null_if_blank(c: Column | str, stripped: bool = False) -> Column:
+    """Strip a scrubbed cell; an empty result or exactly ``nan`` becomes null.
+
+    With ``stripped=True`` the input is already scrubbed and stripped text.
+    """
+    s = _col(c) if stripped else strip_text(scrub_missing(c))
     return F.when(~s.isin(BLANK_SENTINELS), s)
 
 
+# Private-use character marking where a word boundary was inserted for ``initcap``.
+_BOUNDARY = "\ue000"
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case a letter that follows a non-letter (or starts the text), lower-case the rest.
 
-    ``KING'S-WHARF`` gives ``King'S-Wharf`` and ``3RD AVE`` gives ``3Rd Ave``. The text is split
-    right after every non-letter, so each piece starts with the letter that must be capitalised;
-    ``initcap`` then fixes each piece.
+    ``KING'S-WHARF`` gives ``King'S-Wharf`` and ``3RD AVE`` gives ``3Rd Ave``. ``initcap`` only
+    starts a word after a space, so a marker and a space are inserted after every non-letter,
+    ``initcap`` is applied, and the inserted pairs are removed again. Built from codegen-capable
+    expressions only, so it stays inside whole-stage code generation.
     """
-    pieces = F.split(F.lower(_col(c)), r"(?<=\P{L})")
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    marked = F.regexp_replace(F.lower(_col(c)), r"(\P{L})", "$1" + _BOUNDARY + " ")
+    return F.regexp_replace(F.initcap(marked), _BOUNDARY + " ", "")
 
 
-def standard_title(c: Column | str) -> Column:
+def standard_title(c: Column | str, stripped: bool = False) -> Column:
     """Clean a district name: scrub, strip, null sentinels, then title case."""
-    return title_case(null_if_blank(c))
+    return title_case(null_if_blank(c, stripped))
 
 
-def standard_upper(c: Column | str) -> Column:
+def standard_upper(c: Column | str, stripped: bool = False) -> Column:
     """Clean a street, vehicle or factor name: scrub, strip, null sentinels, then upper case."""
-    return F.upper(null_if_blank(c))
+    return F.upper(null_if_blank(c, stripped))

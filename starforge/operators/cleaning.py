@@ -25,8 +25,9 @@ from starforge.functions.text import (
     scrub_missing,
     standard_title,
     standard_upper,
+    strip_text,
 )
-from starforge.schema import CLEAN_COLUMNS, MEASURES, RAW_TEXT_COLUMNS, STREET_ROLES
+from starforge.schema import CLEAN_COLUMNS, MEASURES, RAW_TEXT_COLUMNS, STREET_ROLES, USED_COLUMNS
 
 REQUIRED = ["collision_id", "crash_date", "crash_time"]
 
@@ -41,21 +42,33 @@ def any_nonzero(cols: list[str] = MEASURES) -> Column:
     return reduce(or_, [F.col(c) != 0 for c in cols])
 
 
+def _t(c: str) -> str:
+    return f"_t_{c}"
+
+
+def stripped_text(raw: DataFrame, passthrough: list[str]) -> DataFrame:
+    """First layer: each used cell scrubbed of missing tokens and stripped, computed once."""
+    return raw.select(
+        *[F.col(c) for c in passthrough],
+        *[strip_text(scrub_missing(c)).alias(_t(c)) for c in USED_COLUMNS],
+    )
+
+
 def cleaned_projection(passthrough: list[str] | None = None) -> list[Column]:
-    """The projection that turns the 20 used text columns into typed, standardized columns."""
+    """Second layer: typed, standardized columns from the stripped text of ``stripped_text``."""
     passthrough = passthrough or []
     return [
         *[F.col(c) for c in passthrough],
-        parse_whole_long("collision_id").alias("collision_id"),
-        crash_timestamp("crash_date", "crash_time").alias("crash_ts"),
-        standard_title("borough").alias("borough"),
-        null_if_blank("zip_code").alias("zip_code"),
-        *[standard_upper(c).alias(c) for c in STREET_ROLES],
-        *[clean_count(m).alias(m) for m in MEASURES],
-        parse_double("latitude").alias("latitude"),
-        parse_double("longitude").alias("longitude"),
-        standard_upper("vehicle_type_code1").alias("vehicle_type"),
-        standard_upper("contributing_factor_vehicle_1").alias("factor_name"),
+        parse_whole_long(_t("collision_id"), stripped=True).alias("collision_id"),
+        crash_timestamp(_t("crash_date"), _t("crash_time"), stripped=True).alias("crash_ts"),
+        standard_title(_t("borough"), stripped=True).alias("borough"),
+        null_if_blank(_t("zip_code"), stripped=True).alias("zip_code"),
+        *[standard_upper(_t(c), stripped=True).alias(c) for c in STREET_ROLES],
+        *[clean_count(_t(m), stripped=True).alias(m) for m in MEASURES],
+        parse_double(_t("latitude"), stripped=True).alias("latitude"),
+        parse_double(_t("longitude"), stripped=True).alias("longitude"),
+        standard_upper(_t("vehicle_type_code1"), stripped=True).alias("vehicle_type"),
+        standard_upper(_t("contributing_factor_vehicle_1"), stripped=True).alias("factor_name"),
     ]
 
 
@@ -66,11 +79,14 @@ def clean_images(raw: DataFrame, passthrough: list[str] | None = None) -> DataFr
     image rule used for revision messages. ``passthrough`` columns are carried unchanged.
     """
     passthrough = passthrough if passthrough is not None else ["line_no"]
-    return (
-        raw.where(required_present())
-        .select(*cleaned_projection(passthrough))
-        .where(F.col("collision_id").isNotNull())
+    # ``spark_partition_id`` is a cheap non-deterministic column, and the filter refers to it.
+    # That keeps the optimizer from pushing the filter below the typed projection (and below
+    # any repartitioning before it), which would parse every id twice and do it before the
+    # work is spread over the cluster.
+    typed = stripped_text(raw.where(required_present()), passthrough).select(
+        *cleaned_projection(passthrough), F.spark_partition_id().alias("_barrier")
     )
+    return typed.where(F.col("collision_id").isNotNull() & (F.col("_barrier") >= 0)).drop("_barrier")
 
 
 def clean_collisions(raw: DataFrame) -> DataFrame:
@@ -80,7 +96,11 @@ def clean_collisions(raw: DataFrame) -> DataFrame:
     whose eight cleaned counts are all zero. A bad date or time leaves ``crash_ts`` null and keeps
     the line. Repeated ids stay. Output columns are ``schema.CLEAN_COLUMNS``.
     """
-    return clean_images(raw).where(any_nonzero()).select(*CLEAN_COLUMNS)
+    typed = stripped_text(raw.where(required_present()), ["line_no"]).select(
+        *cleaned_projection(["line_no"]), F.spark_partition_id().alias("_barrier")
+    )
+    keep = F.col("collision_id").isNotNull() & any_nonzero() & (F.col("_barrier") >= 0)
+    return typed.where(keep).select(*CLEAN_COLUMNS)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from starforge.operators.fact import fact_collision as resolve_fact
 from starforge.plans.star import Star, build_dimensions, refresh_star, stage_clean
 from starforge.schema import RAW_TEXT_COLUMNS
 from starforge.session import run_folder
-from starforge.sources.tables import read_extract, read_table, require_columns
+from starforge.sources.tables import read_extract, read_table, require_columns, spread
 
 # Run date stamped on fact rows by the registered jobs, so their output is reproducible.
 RUN_DATE = dt.date(2025, 1, 1)
@@ -43,7 +43,7 @@ def raw_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract with ``line_no`` and all 29 text columns."""
     raw = read_table(spark, data_dir, "crash_records")
     require_columns(raw, ["line_no", *RAW_TEXT_COLUMNS])
-    return raw.select("line_no", *RAW_TEXT_COLUMNS)
+    return spread(raw.select("line_no", *RAW_TEXT_COLUMNS), "line_no")
 
 
 # --- cleaning stage -------------------------------------------------------------------------

@@ -122,3 +122,387 @@ clean AS (
 
 # Clean crash lines.
 CLEAN_COLLISIONS_SQL = f"WITH {CLEAN_CTE}\nSELECT * FROM clean"
+
+
+def _with(body: str) -> str:
+    return f"WITH {CLEAN_CTE}\n{body}"
+
+
+_RAW_COLS = ", ".join(RAW_TEXT_COLUMNS)
+
+# Raw cells with missing-value tokens nulled.
+MISSING_TOKEN_SCRUB_SQL = "SELECT line_no, " + ", ".join(
+    f"CASE WHEN NOT {_missing(c)} THEN {c} END AS {c}" for c in RAW_TEXT_COLUMNS
+) + " FROM crash_records"
+
+# Lines whose id is a whole 64-bit number.
+COLLISION_ID_PARSE_SQL = _with("SELECT line_no, collision_id FROM typed WHERE collision_id IS NOT NULL")
+
+# Timestamp and its date and time attributes for every line.
+CRASH_TIMESTAMP_PARTS_SQL = _with(
+    """SELECT line_no, crash_ts, CAST(crash_ts AS DATE) AS calendar_date,
+  strftime(crash_ts, '%H:%M:%S') AS clock_time, CAST(hour(crash_ts) AS BIGINT) AS hour,
+  CAST(minute(crash_ts) AS BIGINT) AS minute, CAST(year(crash_ts) AS BIGINT) AS year,
+  CAST(month(crash_ts) AS BIGINT) AS month, CAST(day(crash_ts) AS BIGINT) AS day,
+  dayname(crash_ts) AS weekday
+FROM typed"""
+)
+
+# The eight cleaned counts of every line.
+CASUALTY_MEASURES_CLEAN_SQL = _with("SELECT line_no, " + ", ".join(MEASURES) + " FROM typed")
+
+# Lines with a non-zero cleaned count and their count sum.
+ZERO_CASUALTY_FILTER_SQL = _with(
+    "SELECT line_no, CAST(" + " + ".join(MEASURES) + f" AS BIGINT) AS casualty_sum FROM typed WHERE {_NONZERO}"
+)
+
+# Standardized text of every line.
+TEXT_STANDARDIZE_SQL = _with(
+    "SELECT line_no, borough, zip_code, on_street_name, off_street_name, cross_street_name, "
+    "vehicle_type, factor_name FROM typed"
+)
+
+# Parsed coordinates of every line.
+COORDINATE_PARSE_SQL = _with("SELECT line_no, latitude, longitude FROM typed")
+
+# Lines the cleaning drops with the first failing rule.
+REJECTED_LINE_QUARANTINE_SQL = _with(
+    f"""SELECT t.line_no, CASE WHEN NOT t.required_ok THEN 'missing_required'
+  WHEN t.collision_id IS NULL THEN 'bad_id' ELSE 'no_casualties' END AS reason,
+  r.collision_id AS raw_collision_id
+FROM typed t JOIN crash_records r USING (line_no)
+WHERE NOT t.required_ok OR t.collision_id IS NULL OR NOT ({_NONZERO.replace("number_of", "t.number_of")})"""
+)
+
+# Clean lines kept without a usable timestamp.
+UNPARSED_TIMESTAMP_REPORT_SQL = _with(
+    f"""SELECT c.line_no, c.collision_id, r.crash_date AS raw_date, r.crash_time AS raw_time,
+  CASE WHEN try(make_date({_date_part('s.s_crash_date', 1, 3)}, {_date_part('s.s_crash_date', 2, 1)},
+    {_date_part('s.s_crash_date', 3, 2)})) IS NULL THEN 'date' ELSE 'time' END AS cause
+FROM clean c JOIN crash_records r USING (line_no) JOIN stripped s USING (line_no)
+WHERE c.crash_ts IS NULL"""
+)
+
+# Date dimension numbered by first appearance.
+DIM_DATE_SQL = _with(
+    """SELECT calendar_date, CAST(year(calendar_date) AS BIGINT) AS year,
+  CAST(month(calendar_date) AS BIGINT) AS month, CAST(day(calendar_date) AS BIGINT) AS day,
+  dayname(calendar_date) AS weekday, row_number() OVER (ORDER BY first_line) AS date_key
+FROM (SELECT CAST(crash_ts AS DATE) AS calendar_date, min(line_no) AS first_line FROM clean GROUP BY 1)"""
+)
+
+# Time dimension numbered from zero by first appearance.
+DIM_TIME_SQL = _with(
+    """SELECT clock_time, CAST(hour AS BIGINT) AS hour, CAST(minute AS BIGINT) AS minute,
+  row_number() OVER (ORDER BY first_line) - 1 AS time_key
+FROM (SELECT strftime(crash_ts, '%H:%M:%S') AS clock_time, hour(crash_ts) AS hour,
+  minute(crash_ts) AS minute, min(line_no) AS first_line FROM clean GROUP BY 1, 2, 3)"""
+)
+
+# Location dimension of distinct (borough, ZIP) pairs.
+DIM_LOCATION_SQL = _with(
+    """SELECT borough, zip_code, row_number() OVER (ORDER BY first_line) AS location_key
+FROM (SELECT borough, zip_code, min(line_no) AS first_line FROM clean GROUP BY 1, 2)"""
+)
+
+
+def _named_dim_sql(members: str, name: str, key: str, resolve: bool) -> str:
+    where = f"WHERE {name} <> 'UNKNOWN'" if resolve else ""
+    return _with(
+        f"""SELECT 'UNKNOWN' AS {name}, CAST(0 AS BIGINT) AS {key}
+UNION ALL
+SELECT {name}, row_number() OVER (ORDER BY first_pos) AS {key}
+FROM ({members}) {where}"""
+    )
+
+
+_STREET_MEMBERS = """SELECT street_name, min(role * 1000000000000 + line_no) AS first_pos FROM (
+  SELECT line_no, 0 AS role, on_street_name AS street_name FROM clean
+  UNION ALL SELECT line_no, 1, off_street_name FROM clean
+  UNION ALL SELECT line_no, 2, cross_street_name FROM clean
+) WHERE street_name IS NOT NULL GROUP BY 1"""
+_VEHICLE_MEMBERS = "SELECT vehicle_type, min(line_no) AS first_pos FROM clean WHERE vehicle_type IS NOT NULL GROUP BY 1"
+_FACTOR_MEMBERS = "SELECT factor_name, min(line_no) AS first_pos FROM clean WHERE factor_name IS NOT NULL GROUP BY 1"
+
+# Street dimension (UNKNOWN resolved to key 0).
+DIM_STREET_SQL = _named_dim_sql(_STREET_MEMBERS, "street_name", "street_key", True)
+# Street dimension with a literal UNKNOWN numbered beside key 0.
+DIM_STREET_APPEND_SQL = _named_dim_sql(_STREET_MEMBERS, "street_name", "street_key", False)
+# First-vehicle type dimension (UNKNOWN resolved to key 0).
+DIM_VEHICLE_TYPE_SQL = _named_dim_sql(_VEHICLE_MEMBERS, "vehicle_type", "vehicle_type_key", True)
+# First-vehicle type dimension with a literal UNKNOWN numbered beside key 0.
+DIM_VEHICLE_TYPE_APPEND_SQL = _named_dim_sql(_VEHICLE_MEMBERS, "vehicle_type", "vehicle_type_key", False)
+# Contributing-factor dimension (UNKNOWN resolved to key 0).
+DIM_CONTRIBUTING_FACTOR_SQL = _named_dim_sql(_FACTOR_MEMBERS, "factor_name", "factor_key", True)
+# Contributing-factor dimension with a literal UNKNOWN numbered beside key 0.
+DIM_CONTRIBUTING_FACTOR_APPEND_SQL = _named_dim_sql(_FACTOR_MEMBERS, "factor_name", "factor_key", False)
+
+
+def _fact_sql(resolve: bool) -> str:
+    def dim(sql: str) -> str:
+        return sql[len(f"WITH {CLEAN_CTE}\n"):]
+
+    street = dim(DIM_STREET_SQL if resolve else DIM_STREET_APPEND_SQL)
+    vehicle = dim(DIM_VEHICLE_TYPE_SQL if resolve else DIM_VEHICLE_TYPE_APPEND_SQL)
+    factor = dim(DIM_CONTRIBUTING_FACTOR_SQL if resolve else DIM_CONTRIBUTING_FACTOR_APPEND_SQL)
+    fill = (lambda k: f"COALESCE({k}, 0)") if resolve else (lambda k: k)
+    return f"""WITH {CLEAN_CTE},
+dd AS ({dim(DIM_DATE_SQL)}),
+dt AS ({dim(DIM_TIME_SQL)}),
+dl AS ({dim(DIM_LOCATION_SQL)}),
+ds AS ({street}),
+dv AS ({vehicle}),
+df AS ({factor}),
+joined AS (
+  SELECT c.*, dd.date_key, dt.time_key, dl.location_key, s_on.street_key AS on_key,
+    s_off.street_key AS off_key, s_cross.street_key AS cross_key, dv.vehicle_type_key AS v_key,
+    df.factor_key AS f_key
+  FROM clean c
+  LEFT JOIN dd ON CAST(c.crash_ts AS DATE) IS NOT DISTINCT FROM dd.calendar_date
+  LEFT JOIN dt ON strftime(c.crash_ts, '%H:%M:%S') IS NOT DISTINCT FROM dt.clock_time
+  LEFT JOIN dl ON c.borough IS NOT DISTINCT FROM dl.borough AND c.zip_code IS NOT DISTINCT FROM dl.zip_code
+  LEFT JOIN ds s_on ON c.on_street_name = s_on.street_name
+  LEFT JOIN ds s_off ON c.off_street_name = s_off.street_name
+  LEFT JOIN ds s_cross ON c.cross_street_name = s_cross.street_name
+  LEFT JOIN dv ON c.vehicle_type = dv.vehicle_type
+  LEFT JOIN df ON c.factor_name = df.factor_name
+)
+SELECT row_number() OVER (ORDER BY line_no, on_key, off_key, cross_key, v_key, f_key) AS collision_key,
+  collision_id, {fill('v_key')} AS vehicle_type_key, {fill('f_key')} AS factor_key, date_key, time_key,
+  location_key, {fill('on_key')} AS on_street_key, {fill('cross_key')} AS cross_street_key,
+  {fill('off_key')} AS off_street_key, {', '.join(MEASURES)}, latitude, longitude,
+  TIMESTAMP '2025-01-01 00:00:00' AS ingestion_date
+FROM joined"""
+
+
+# Collision fact, every key resolved (run date 2025-01-01).
+FACT_COLLISION_SQL = _fact_sql(True)
+# Collision fact as the original warehouse built it (run date 2025-01-01).
+FACT_COLLISION_APPEND_SQL = _fact_sql(False)
+
+def _body(sql: str) -> str:
+    return sql[len(f"WITH {CLEAN_CTE}\n"):]
+
+
+# Fact joined to its date and location members.
+STAR_CASUALTY_JOIN_SQL = f"""WITH {CLEAN_CTE}
+SELECT f.collision_key, d.calendar_date, l.borough, l.zip_code, f.number_of_persons_injured,
+  f.number_of_persons_killed
+FROM ({FACT_COLLISION_SQL}) f
+JOIN ({_body(DIM_DATE_SQL)}) d ON f.date_key = d.date_key
+JOIN ({_body(DIM_LOCATION_SQL)}) l ON f.location_key = l.location_key"""
+
+_YEAR = "CAST(year(crash_ts) AS BIGINT)"
+_FATAL = "CAST(sum(CASE WHEN number_of_persons_killed > 0 THEN 1 ELSE 0 END) AS BIGINT)"
+
+
+def _s(c: str) -> str:
+    return f"CAST(COALESCE(sum({c}), 0) AS BIGINT)"
+
+
+# Crash and casualty totals by borough and year.
+CASUALTIES_BY_BOROUGH_YEAR_SQL = _with(
+    f"""SELECT borough, {_YEAR} AS year, count(*) AS crashes, {_s('number_of_persons_injured')} AS persons_injured,
+  {_s('number_of_persons_killed')} AS persons_killed, {_FATAL} AS fatal_crashes FROM clean GROUP BY 1, 2"""
+)
+
+# Monthly totals.
+CASUALTIES_BY_MONTH_SQL = _with(
+    f"""SELECT {_YEAR} AS year, CAST(month(crash_ts) AS BIGINT) AS month, count(*) AS crashes,
+  {_s('number_of_persons_injured')} AS persons_injured, {_s('number_of_persons_killed')} AS persons_killed,
+  {_s('number_of_pedestrians_injured')} AS pedestrians_injured, {_s('number_of_cyclist_injured')} AS cyclist_injured
+FROM clean GROUP BY 1, 2"""
+)
+
+# Crashes by weekday and hour.
+CASUALTIES_BY_WEEKDAY_HOUR_SQL = _with(
+    f"""SELECT dayname(crash_ts) AS weekday, CAST(hour(crash_ts) AS BIGINT) AS hour, count(*) AS crashes,
+  {_s('number_of_persons_injured')} AS persons_injured FROM clean GROUP BY 1, 2"""
+)
+
+# Top 25 on-streets by persons injured.
+TOP_STREETS_BY_INJURIES_SQL = _with(
+    f"""SELECT row_number() OVER (ORDER BY persons_injured DESC, crashes DESC, street_name) AS position, *
+FROM (SELECT on_street_name AS street_name, {_s('number_of_persons_injured')} AS persons_injured, count(*) AS crashes
+  FROM clean WHERE on_street_name IS NOT NULL AND on_street_name <> 'UNKNOWN' GROUP BY 1)
+ORDER BY position LIMIT 25"""
+)
+
+_FOLD_FACTOR = "CASE WHEN factor_name IS NULL OR factor_name = 'UNKNOWN' THEN 'UNKNOWN' ELSE factor_name END"
+_FOLD_VEHICLE = "CASE WHEN vehicle_type IS NULL OR vehicle_type = 'UNKNOWN' THEN 'UNKNOWN' ELSE vehicle_type END"
+
+# Factor ranking within borough.
+CONTRIBUTING_FACTOR_RANKING_SQL = _with(
+    f"""SELECT *, dense_rank() OVER (PARTITION BY borough ORDER BY crashes DESC) AS factor_rank
+FROM (SELECT borough, {_FOLD_FACTOR} AS factor_name, count(*) AS crashes,
+  {_s('number_of_persons_injured')} AS persons_injured FROM clean WHERE borough IS NOT NULL GROUP BY 1, 2)"""
+)
+
+# Severity by first-vehicle type.
+VEHICLE_TYPE_SEVERITY_SQL = _with(
+    f"""SELECT *, fatal_crashes / crashes AS fatal_rate FROM (
+  SELECT {_FOLD_VEHICLE} AS vehicle_type, count(*) AS crashes, {_s('number_of_persons_injured')} AS persons_injured,
+  {_s('number_of_persons_killed')} AS persons_killed, {_FATAL} AS fatal_crashes FROM clean GROUP BY 1)"""
+)
+
+# ZIP rank within borough.
+ZIP_CODE_RANK_WITHIN_BOROUGH_SQL = _with(
+    f"""SELECT *, rank() OVER (PARTITION BY borough ORDER BY persons_injured DESC) AS zip_rank
+FROM (SELECT borough, zip_code, count(*) AS crashes, {_s('number_of_persons_injured')} AS persons_injured
+  FROM clean WHERE borough IS NOT NULL AND zip_code IS NOT NULL GROUP BY 1, 2)"""
+)
+
+# Daily injured per borough with trailing 28-day totals.
+ROLLING_28_DAY_INJURIES_SQL = _with(
+    f"""SELECT borough, calendar_date, daily_injured,
+  CAST(sum(daily_injured) OVER (PARTITION BY borough ORDER BY calendar_date
+    RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_28d
+FROM (
+  SELECT g.borough, CAST(g.d AS DATE) AS calendar_date, COALESCE(x.inj, 0) AS daily_injured
+  FROM (SELECT borough, unnest(generate_series(min(CAST(crash_ts AS DATE)), max(CAST(crash_ts AS DATE)), INTERVAL 1 DAY)) AS d
+        FROM clean WHERE borough IS NOT NULL AND crash_ts IS NOT NULL GROUP BY borough) g
+  LEFT JOIN (SELECT borough, CAST(crash_ts AS DATE) AS d, {_s('number_of_persons_injured')} AS inj
+        FROM clean WHERE borough IS NOT NULL AND crash_ts IS NOT NULL GROUP BY 1, 2) x
+  ON g.borough = x.borough AND CAST(g.d AS DATE) = x.d)"""
+)
+
+# Year-over-year change of persons injured per borough.
+BOROUGH_YEAR_OVER_YEAR_SQL = _with(
+    f"""SELECT c.borough, c.year, c.persons_injured, p.persons_injured AS prev_injured,
+  CASE WHEN p.persons_injured <> 0 THEN 100.0 * (c.persons_injured - p.persons_injured) / p.persons_injured END AS change_pct
+FROM (SELECT borough, {_YEAR} AS year, {_s('number_of_persons_injured')} AS persons_injured FROM clean
+      WHERE borough IS NOT NULL AND crash_ts IS NOT NULL GROUP BY 1, 2) c
+LEFT JOIN (SELECT borough, {_YEAR} AS year, {_s('number_of_persons_injured')} AS persons_injured FROM clean
+      WHERE borough IS NOT NULL AND crash_ts IS NOT NULL GROUP BY 1, 2) p
+ON c.borough = p.borough AND c.year = p.year + 1"""
+)
+
+# Top 50 unordered intersections.
+INTERSECTION_HOTSPOTS_SQL = _with(
+    f"""SELECT row_number() OVER (ORDER BY crashes DESC, persons_injured DESC, street_a, street_b) AS position, *
+FROM (SELECT least(on_street_name, cross_street_name) AS street_a, greatest(on_street_name, cross_street_name) AS street_b,
+  count(*) AS crashes, {_s('number_of_persons_injured')} AS persons_injured, {_s('number_of_persons_killed')} AS persons_killed
+  FROM clean WHERE on_street_name IS NOT NULL AND cross_street_name IS NOT NULL AND on_street_name <> 'UNKNOWN'
+  AND cross_street_name <> 'UNKNOWN' AND on_street_name <> cross_street_name GROUP BY 1, 2)
+ORDER BY position LIMIT 50"""
+)
+
+# Latest clean line per crash id.
+CRASH_DEDUP_LATEST_BY_ID_SQL = _with(
+    "SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY line_no DESC) = 1"
+)
+
+# ZIP codes in more than one borough.
+BOROUGH_ZIP_CONFLICTS_SQL = _with(
+    """SELECT zip_code, list_sort(list(DISTINCT borough)) AS boroughs, count(*) AS crashes FROM clean
+WHERE borough IS NOT NULL AND zip_code IS NOT NULL GROUP BY 1 HAVING count(DISTINCT borough) >= 2"""
+)
+
+# Raw spellings per cleaned street name.
+STREET_SPELLING_VARIANTS_SQL = _with(
+    """SELECT street_name, count(DISTINCT raw_text) AS spellings, count(*) AS cells FROM (
+  SELECT """ + _upper("s") + """ AS street_name, raw_text FROM (
+    SELECT raw_text, """ + _stripped("raw_text") + """ AS s FROM (
+      SELECT unnest([on_street_name, off_street_name, cross_street_name]) AS raw_text FROM crash_records))
+  WHERE NOT """ + _missing("raw_text") + """)
+WHERE street_name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT raw_text) >= 2"""
+)
+
+# Fatal crash lines.
+FATAL_CRASH_LISTING_SQL = _with(
+    """SELECT line_no, collision_id, crash_ts, borough, zip_code, on_street_name, cross_street_name,
+  vehicle_type, factor_name, number_of_persons_killed AS persons_killed,
+  number_of_pedestrians_killed AS pedestrians_killed, number_of_cyclist_killed AS cyclist_killed,
+  number_of_motorist_killed AS motorist_killed FROM clean WHERE number_of_persons_killed > 0"""
+)
+
+# Pedestrian and cyclist share by borough and year.
+VULNERABLE_ROAD_USER_SHARE_SQL = _with(
+    f"""SELECT *, CASE WHEN all_casualties <> 0 THEN vulnerable / all_casualties END AS share FROM (
+  SELECT borough, {_YEAR} AS year,
+  CAST(sum(number_of_pedestrians_injured + number_of_pedestrians_killed + number_of_cyclist_injured
+    + number_of_cyclist_killed) AS BIGINT) AS vulnerable,
+  CAST(sum(number_of_persons_injured + number_of_persons_killed) AS BIGINT) AS all_casualties
+  FROM clean GROUP BY 1, 2)"""
+)
+
+# Gap-free daily calendar.
+DAILY_CASUALTY_CALENDAR_SQL = _with(
+    f"""SELECT CAST(g.d AS DATE) AS calendar_date, dayname(g.d) AS weekday, COALESCE(x.crashes, 0) AS crashes,
+  COALESCE(x.inj, 0) AS persons_injured, COALESCE(x.kil, 0) AS persons_killed
+FROM (SELECT unnest(generate_series(min(CAST(crash_ts AS DATE)), max(CAST(crash_ts AS DATE)), INTERVAL 1 DAY)) AS d
+      FROM clean WHERE crash_ts IS NOT NULL) g
+LEFT JOIN (SELECT CAST(crash_ts AS DATE) AS d, count(*) AS crashes, {_s('number_of_persons_injured')} AS inj,
+  {_s('number_of_persons_killed')} AS kil FROM clean WHERE crash_ts IS NOT NULL GROUP BY 1) x
+ON CAST(g.d AS DATE) = x.d"""
+)
+
+# Totals with subtotals by borough, year, both and overall.
+CASUALTY_ROLLUP_CUBE_SQL = _with(
+    f"""SELECT CASE grouping(borough, year) WHEN 0 THEN 'borough_year' WHEN 1 THEN 'borough'
+  WHEN 2 THEN 'year' ELSE 'total' END AS grouping_level, borough, year, count(*) AS crashes,
+  {_s('number_of_persons_injured')} AS persons_injured, {_s('number_of_persons_killed')} AS persons_killed
+FROM (SELECT *, {_YEAR} AS year FROM clean) GROUP BY CUBE (borough, year)"""
+)
+
+# Street use per role.
+STREET_ROLE_USAGE_SQL = _with(
+    """SELECT street_name, count(*) FILTER (WHERE role = 0) AS on_count, count(*) FILTER (WHERE role = 2) AS cross_count,
+  count(*) FILTER (WHERE role = 1) AS off_count FROM (
+  SELECT 0 AS role, on_street_name AS street_name FROM clean UNION ALL
+  SELECT 1, off_street_name FROM clean UNION ALL SELECT 2, cross_street_name FROM clean)
+WHERE street_name IS NOT NULL AND street_name <> 'UNKNOWN' GROUP BY 1"""
+)
+
+_USABLE = (
+    "latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0) "
+    "AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+)
+
+# Top 100 grid cells by persons injured.
+CRASH_GRID_HOTSPOTS_SQL = _with(
+    f"""SELECT row_number() OVER (ORDER BY persons_injured DESC, crashes DESC, lat_cell, lon_cell) AS position, *
+FROM (SELECT CAST(floor(latitude * 100) AS BIGINT) AS lat_cell, CAST(floor(longitude * 100) AS BIGINT) AS lon_cell,
+  count(*) AS crashes, {_s('number_of_persons_injured')} AS persons_injured, {_s('number_of_persons_killed')} AS persons_killed
+  FROM clean WHERE {_USABLE} GROUP BY 1, 2)
+ORDER BY position LIMIT 100"""
+)
+
+_IMAGE = [c for c in ["collision_id", "crash_ts", "borough", "zip_code", *STREET_ROLES, *MEASURES, "latitude", "longitude", "vehicle_type", "factor_name"]]
+
+# Crash ids on two or more clean lines.
+DUPLICATE_COLLISION_REPORT_SQL = _with(
+    f"""SELECT collision_id, count(*) AS clean_rows,
+  count(DISTINCT ({', '.join(_IMAGE)})) AS distinct_images, min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM clean GROUP BY 1 HAVING count(*) >= 2"""
+)
+
+# Clean lines whose totals disagree with their parts.
+CASUALTY_TOTAL_MISMATCH_SQL = _with(
+    """SELECT * FROM (SELECT line_no, collision_id,
+  number_of_persons_injured - (number_of_pedestrians_injured + number_of_cyclist_injured + number_of_motorist_injured) AS injured_gap,
+  number_of_persons_killed - (number_of_pedestrians_killed + number_of_cyclist_killed + number_of_motorist_killed) AS killed_gap
+  FROM clean) WHERE injured_gap <> 0 OR killed_gap <> 0"""
+)
+
+# Position problems of clean lines.
+COORDINATE_QUALITY_FLAGS_SQL = _with(
+    """SELECT * FROM (SELECT line_no, collision_id, CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+  WHEN latitude = 0 AND longitude = 0 THEN 'zero'
+  WHEN NOT (latitude BETWEEN -90 AND 90) OR NOT (longitude BETWEEN -180 AND 180) THEN 'out_of_range' END AS flag
+  FROM clean) WHERE flag IS NOT NULL"""
+)
+
+# Profile of every raw column.
+RAW_COLUMN_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS lines, count(*) FILTER (WHERE {_missing(c)}) AS missing,
+  count(*) FILTER (WHERE NOT {_missing(c)} AND trim({c}, {_WS}) <> {c}) AS padded,
+  count(DISTINCT CASE WHEN NOT {_missing(c)} THEN {c} END) AS distinct_values,
+  max(CASE WHEN NOT {_missing(c)} THEN length({c}) END) AS max_length FROM crash_records"""
+    for c in RAW_TEXT_COLUMNS
+) + ")"
+
+# Lines repeating an earlier line in every column.
+EXACT_DUPLICATE_LINES_SQL = f"""SELECT line_no, first_line_no FROM (
+  SELECT line_no, min(line_no) OVER (PARTITION BY {_RAW_COLS}) AS first_line_no FROM crash_records)
+WHERE line_no > first_line_no"""

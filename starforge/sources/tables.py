@@ -12,6 +12,20 @@ class MissingColumnError(ValueError):
     """A column the load needs is absent from the input."""
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a narrow input over all cores before expensive per-row work.
+
+    A table stored as one unsplittable file (one Parquet row group) is read by a single task;
+    the cleaning expressions are CPU-heavy, so such an input is hash-partitioned on ``key`` to the
+    session's parallelism. A large input already has many splits and is left untouched, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -39,4 +53,4 @@ def extract_text(df: DataFrame, order_col: str = "line_no") -> DataFrame:
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash extract (``crash_records``) as ``line_no`` plus the 20 used text columns."""
-    return extract_text(read_table(spark, data_dir, "crash_records"))
+    return spread(extract_text(read_table(spark, data_dir, "crash_records")), "line_no")
