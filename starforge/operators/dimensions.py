@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.temporal import clock_time, weekday_name
-from starforge.operators.keys import sequence_keys
+from starforge.operators.keys import Span, sequence_keys
 from starforge.schema import STREET_ROLES, UNKNOWN
 
 MODES = ("resolve", "append")
@@ -39,14 +39,19 @@ def unknown_member(spark, name_col: str, key_col: str) -> DataFrame:
     )
 
 
-def dim_date(clean: DataFrame) -> DataFrame:
+def line_span(clean: DataFrame, span: Span | None) -> Span:
+    """The line-number span of ``clean`` (measured when not given)."""
+    return span or Span.of(clean, "line_no")
+
+
+def dim_date(clean: DataFrame, span: Span | None = None) -> DataFrame:
     """Observed calendar dates (a null date is one member), keyed 1.. by first appearance."""
     members = first_seen_members(
         clean.select("line_no", F.col("crash_ts").cast("date").alias("calendar_date")),
         ["calendar_date"],
     )
     d = F.col("calendar_date")
-    return sequence_keys(members, "date_key", "_first").select(
+    return sequence_keys(members, "date_key", "_first", span=line_span(clean, span)).select(
         d,
         F.year(d).cast("long").alias("year"),
         F.month(d).cast("long").alias("month"),
@@ -56,7 +61,7 @@ def dim_date(clean: DataFrame) -> DataFrame:
     )
 
 
-def dim_time(clean: DataFrame) -> DataFrame:
+def dim_time(clean: DataFrame, span: Span | None = None) -> DataFrame:
     """Observed times of day (a null time is one member), keyed 0.. by first appearance."""
     ts = F.col("crash_ts")
     members = first_seen_members(
@@ -68,30 +73,30 @@ def dim_time(clean: DataFrame) -> DataFrame:
         ),
         ["clock_time", "hour", "minute"],
     )
-    return sequence_keys(members, "time_key", "_first", start=0).select(
+    return sequence_keys(members, "time_key", "_first", start=0, span=line_span(clean, span)).select(
         "clock_time", "hour", "minute", "time_key"
     )
 
 
-def dim_location(clean: DataFrame) -> DataFrame:
+def dim_location(clean: DataFrame, span: Span | None = None) -> DataFrame:
     """Distinct (borough, ZIP) pairs, null parts kept as members, keyed 1.. by first appearance."""
     members = first_seen_members(clean, ["borough", "zip_code"])
-    return sequence_keys(members, "location_key", "_first").select(
+    return sequence_keys(members, "location_key", "_first", span=line_span(clean, span)).select(
         "borough", "zip_code", "location_key"
     )
 
 
 def _named_dimension(
-    members: DataFrame, name_col: str, key_col: str, mode: str, position: str = "_first"
+    members: DataFrame, name_col: str, key_col: str, mode: str, span: Span, position: str = "_first"
 ) -> DataFrame:
     _check_mode(mode)
     if mode == "resolve":
         members = members.where(F.col(name_col) != F.lit(UNKNOWN))
-    keyed = sequence_keys(members, key_col, position).select(name_col, key_col)
+    keyed = sequence_keys(members, key_col, position, span=span).select(name_col, key_col)
     return unknown_member(members.sparkSession, name_col, key_col).unionByName(keyed)
 
 
-def dim_street(clean: DataFrame, mode: str = "resolve") -> DataFrame:
+def dim_street(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> DataFrame:
     """One street dimension for the on, off and cross roles.
 
     Names are numbered by first appearance in the stacked sequence: every on-street name in line
@@ -103,26 +108,26 @@ def dim_street(clean: DataFrame, mode: str = "resolve") -> DataFrame:
         F.posexplode(F.array(*[F.col(c) for c in STREET_ROLES])).alias("_role", "street_name"),
     ).where(F.col("street_name").isNotNull())
     firsts = stacked.groupBy("street_name").agg(F.min(F.struct("_role", "line_no")).alias("_f"))
-    span = clean.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
-    lo = int(span["lo"]) if span and span["lo"] is not None else 0
-    stride = (int(span["hi"]) - lo + 1) if span and span["hi"] is not None else 1
+    lines = line_span(clean, span)
+    stride = lines.hi - lines.lo + 1
     members = firsts.select(
         "street_name",
-        (F.col("_f._role").cast("long") * F.lit(stride) + (F.col("_f.line_no") - F.lit(lo))).alias("_first"),
+        (F.col("_f._role").cast("long") * F.lit(stride) + (F.col("_f.line_no") - F.lit(lines.lo))).alias("_first"),
     )
-    return _named_dimension(members, "street_name", "street_key", mode)
+    stacked_span = Span(0, 3 * stride - 1, 3 * lines.n)
+    return _named_dimension(members, "street_name", "street_key", mode, stacked_span)
 
 
-def dim_vehicle_type(clean: DataFrame, mode: str = "resolve") -> DataFrame:
+def dim_vehicle_type(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> DataFrame:
     """Distinct first-vehicle types plus the key-0 ``UNKNOWN`` member."""
     members = first_seen_members(clean.where(F.col("vehicle_type").isNotNull()), ["vehicle_type"])
-    return _named_dimension(members, "vehicle_type", "vehicle_type_key", mode)
+    return _named_dimension(members, "vehicle_type", "vehicle_type_key", mode, line_span(clean, span))
 
 
-def dim_contributing_factor(clean: DataFrame, mode: str = "resolve") -> DataFrame:
+def dim_contributing_factor(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> DataFrame:
     """Distinct first-vehicle contributing factors plus the key-0 ``UNKNOWN`` member."""
     members = first_seen_members(
         clean.where(F.col("factor_name").isNotNull()).select("line_no", "factor_name"),
         ["factor_name"],
     )
-    return _named_dimension(members, "factor_name", "factor_key", mode)
+    return _named_dimension(members, "factor_name", "factor_key", mode, line_span(clean, span))

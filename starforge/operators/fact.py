@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starforge.functions.temporal import clock_time
 from starforge.operators.dimensions import _check_mode
-from starforge.operators.keys import sequence_keys
-from starforge.operators.lookup import lookup_key
+from starforge.operators.keys import Span, sequence_keys
+from starforge.operators.lookup import fits_broadcast, lookup_key
 from starforge.schema import FACT_COLUMNS, MEASURES
 
 NAME_KEYS = [
@@ -35,6 +35,7 @@ def fact_collision(
     dims: dict[str, DataFrame],
     mode: str = "resolve",
     run_date: dt.date | None = None,
+    span: Span | None = None,
 ) -> DataFrame:
     """Resolve the eight keys of every clean line and number the rows.
 
@@ -44,6 +45,8 @@ def fact_collision(
     so a line can yield several rows; keys then order by line, on, off, cross, vehicle, factor.
     """
     _check_mode(mode)
+    span = span or Span.of(clean, "line_no")
+    small = {name: fits_broadcast(dim) for name, dim in dims.items()}
     ts = F.col("crash_ts")
     fact = clean.select(
         "line_no",
@@ -61,28 +64,34 @@ def fact_collision(
         "latitude",
         "longitude",
     )
-    fact = lookup_key(fact, dims["dim_date"], {"calendar_date": "calendar_date"}, "date_key", null_safe=True)
-    fact = lookup_key(fact, dims["dim_time"], {"clock_time": "clock_time"}, "time_key", null_safe=True)
+    fact = lookup_key(
+        fact, dims["dim_date"], {"calendar_date": "calendar_date"}, "date_key", null_safe=True, broadcast=small["dim_date"]
+    )
+    fact = lookup_key(
+        fact, dims["dim_time"], {"clock_time": "clock_time"}, "time_key", null_safe=True, broadcast=small["dim_time"]
+    )
     fact = lookup_key(
         fact,
         dims["dim_location"],
         {"borough": "borough", "zip_code": "zip_code"},
         "location_key",
         null_safe=True,
+        broadcast=small["dim_location"],
     )
     for fact_col, table, name_col, key_col, as_name in NAME_KEYS:
-        fact = lookup_key(fact, dims[table], {fact_col: name_col}, key_col, as_name=as_name)
+        fact = lookup_key(fact, dims[table], {fact_col: name_col}, key_col, as_name=as_name, broadcast=small[table])
         if mode == "resolve":
             fact = fact.withColumn(as_name, F.coalesce(F.col(as_name), F.lit(0).cast("long")))
 
     fact = fact.withColumn("ingestion_date", ingestion_stamp(run_date))
     if mode == "resolve":
-        numbered = sequence_keys(fact, "collision_key", "line_no")
+        numbered = sequence_keys(fact, "collision_key", "line_no", span=span)
     else:
         numbered = sequence_keys(
             fact,
             "collision_key",
             "line_no",
             order=["line_no", "on_street_key", "off_street_key", "cross_street_key", "vehicle_type_key", "factor_key"],
+            span=span,
         )
     return numbered.select(*FACT_COLUMNS)

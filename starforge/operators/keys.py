@@ -9,6 +9,7 @@ The result equals a global ``row_number`` over the same order.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,25 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1 << 20
 
 
+@dataclass(frozen=True)
+class Span:
+    """Smallest and largest position and the row count of a table (``n`` = 0 when empty)."""
+
+    lo: int
+    hi: int
+    n: int
+
+    @staticmethod
+    def of(df: DataFrame, position: str) -> "Span":
+        """Measure ``position`` over ``df`` with one aggregation; three numbers reach the driver."""
+        row = df.agg(
+            F.min(position).alias("lo"), F.max(position).alias("hi"), F.count(F.lit(1)).alias("n")
+        ).first()
+        if row is None or row["n"] == 0 or row["lo"] is None:
+            return Span(0, 0, 0)
+        return Span(int(row["lo"]), int(row["hi"]), int(row["n"]))
+
+
 def sequence_keys(
     df: DataFrame,
     name: str,
@@ -24,21 +44,20 @@ def sequence_keys(
     order: list[Column | str] | None = None,
     start: int = 1,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    span: Span | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``.
 
     ``position`` is a long column that rises with the order (the first sort key, e.g. a line
     number); ``order`` is the full sort order (defaults to ``position``) and must be total.
-    Buckets are ranges of ``position``, so each holds only consecutive rows. The only values that
-    reach the driver are the minimum, maximum and row count of ``position``.
+    Buckets are ranges of ``position``, so each holds only consecutive rows. ``span`` bounds the
+    positions (it may be wider than the data); when omitted it is measured with one aggregation.
     """
     order = order or [position]
-    stats = df.agg(
-        F.min(position).alias("lo"), F.max(position).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    span = span or Span.of(df, position)
+    if span.n == 0:
         return df.withColumn(name, F.lit(None).cast("long"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    lo, hi, n = span.lo, span.hi, span.n
     buckets = max(1, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucket = F.floor((F.col(position) - F.lit(lo)) / F.lit(width)).cast("long")

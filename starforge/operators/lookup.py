@@ -31,19 +31,20 @@ def lookup_key(
     key: str,
     as_name: str | None = None,
     null_safe: bool = False,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left-join ``dim[key]`` onto ``fact`` by ``on`` (fact column -> dimension column).
 
     With ``null_safe`` a null matches the dimension's null member; otherwise a null never
     matches and yields a null key. A dimension value that occurs twice yields two rows, as a
-    relational lookup does.
+    relational lookup does. ``broadcast`` is the result of ``fits_broadcast(dim)`` when the
+    caller has already measured it; otherwise it is measured here.
     """
     as_name = as_name or key
     right_cols = {d: f"_d_{i}" for i, d in enumerate(on.values())}
     right = dim.select(*[F.col(d).alias(a) for d, a in right_cols.items()], F.col(key).alias(as_name))
     pairs = [(F.col(f), F.col(right_cols[d])) for f, d in on.items()]
-    small = fits_broadcast(dim, broadcast_limit)
+    small = fits_broadcast(dim) if broadcast is None else broadcast
     if small:
         right = F.broadcast(right)
         conds = [f.eqNullSafe(d) if null_safe else f == d for f, d in pairs]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators import dimensions as D
 from starforge.operators.cleaning import clean_collisions
 from starforge.operators.fact import fact_collision
+from starforge.operators.keys import Span
 from starforge.schema import DIMENSION_TABLES, STAR_TABLES
 from starforge.session import run_folder, stage
 
@@ -39,22 +40,24 @@ class Star:
             df.createOrReplaceTempView(f"{prefix}{name}")
 
 
-def build_dimensions(clean: DataFrame, mode: str = "resolve") -> dict[str, DataFrame]:
-    """The six dimensions of a clean table."""
+def build_dimensions(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> dict[str, DataFrame]:
+    """The six dimensions of a clean table (``span``: its line-number span, if known)."""
+    span = span or Span.of(clean, "line_no")
     return {
-        "dim_date": D.dim_date(clean),
-        "dim_time": D.dim_time(clean),
-        "dim_location": D.dim_location(clean),
-        "dim_street": D.dim_street(clean, mode),
-        "dim_vehicle_type": D.dim_vehicle_type(clean, mode),
-        "dim_contributing_factor": D.dim_contributing_factor(clean, mode),
+        "dim_date": D.dim_date(clean, span),
+        "dim_time": D.dim_time(clean, span),
+        "dim_location": D.dim_location(clean, span),
+        "dim_street": D.dim_street(clean, mode, span),
+        "dim_vehicle_type": D.dim_vehicle_type(clean, mode, span),
+        "dim_contributing_factor": D.dim_contributing_factor(clean, mode, span),
     }
 
 
 def build_star(clean: DataFrame, mode: str = "resolve", run_date: dt.date | None = None) -> Star:
     """The seven tables over ``clean`` without writing them (stage ``clean`` first if reused)."""
-    dims = build_dimensions(clean, mode)
-    return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date)})
+    span = Span.of(clean, "line_no")
+    dims = build_dimensions(clean, mode, span)
+    return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date, span)})
 
 
 def stage_clean(raw: DataFrame, folder: str) -> DataFrame:
@@ -76,10 +79,11 @@ def refresh_star(
     """
     spark = raw.sparkSession
     clean = stage_clean(raw, staging or run_folder(spark, "refresh-staging"))
+    span = Span.of(clean, "line_no")
     written: dict[str, DataFrame] = {}
-    for name, df in build_dimensions(clean, mode).items():
+    for name, df in build_dimensions(clean, mode, span).items():
         written[name] = stage(df, f"{target}/{name}")
-    fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date)
+    fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date, span)
     written["fact_collision"] = stage(fact, f"{target}/fact_collision")
     return Star({n: written[n] for n in STAR_TABLES})
 

@@ -7,9 +7,11 @@ the session names no such folder -- a unit test on a laptop -- is a private one
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,3 +41,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialize the functions of ``module_name`` by value when they are sent to tasks.
+
+    Task-side Python (``mapInPandas``, ``applyInPandas``) then needs no copy of this package on
+    the executors; only the standard library, pandas and pyarrow are required there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
