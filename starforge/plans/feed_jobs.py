@@ -56,3 +56,14 @@ def crash_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         R.extract_images(read_extract(spark, data_dir)), R.feed_images(read_feed(spark, data_dir))
     )
     return stage(merged, f"{run_folder(spark, 'crash-current')}/current")
+
+
+def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the star from the extract, then merge the feed into it without a rebuild."""
+    from starforge.plans.jobs import RUN_DATE
+    from starforge.plans.merge import merge_feed
+    from starforge.plans.star import refresh_star
+
+    star = refresh_star(read_extract(spark, data_dir), run_folder(spark, "warehouse"), "resolve", RUN_DATE)
+    merged = merge_feed(star, R.feed_images(read_feed(spark, data_dir)), run_folder(spark, "warehouse-merged"), RUN_DATE)
+    return merged.fact
