@@ -131,3 +131,91 @@ def dim_contributing_factor(clean: DataFrame, mode: str = "resolve", span: Span
         ["factor_name"],
     )
     return _named_dimension(members, "factor_name", "factor_key", mode, line_span(clean, span))
+
+
+# Member columns of the five dimensions that take one value per line, and their grouping sets.
+MEMBER_SETS = {
+    "dim_date": ["calendar_date"],
+    "dim_time": ["clock_time", "hour", "minute"],
+    "dim_location": ["borough", "zip_code"],
+    "dim_vehicle_type": ["vehicle_type"],
+    "dim_contributing_factor": ["factor_name"],
+}
+_MEMBER_COLS = [c for cols in MEMBER_SETS.values() for c in cols]
+
+
+def _set_id(cols: list[str]) -> int:
+    """``grouping_id()`` of a grouping set over ``_MEMBER_COLS`` (bit set = column aggregated)."""
+    n = len(_MEMBER_COLS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_MEMBER_COLS) if c not in cols)
+
+
+def line_members(clean: DataFrame) -> DataFrame:
+    """First appearance of every member of the five one-value-per-line dimensions, in one pass.
+
+    A single grouping-sets aggregation over the clean table (partial aggregation before the
+    shuffle) replaces one scan per dimension. ``_set`` tells the dimensions apart.
+    """
+    ts = F.col("crash_ts")
+    base = clean.select(
+        "line_no",
+        ts.cast("date").alias("calendar_date"),
+        F.when(ts.isNotNull(), clock_time(ts)).alias("clock_time"),
+        F.hour(ts).cast("long").alias("hour"),
+        F.minute(ts).cast("long").alias("minute"),
+        "borough",
+        "zip_code",
+        "vehicle_type",
+        "factor_name",
+    )
+    return base.groupingSets(list(MEMBER_SETS.values()), *_MEMBER_COLS).agg(
+        F.min("line_no").alias("_first"), F.grouping_id().alias("_set")
+    )
+
+
+def street_members(clean: DataFrame, span: Span) -> DataFrame:
+    """First appearance of every street name in the stacked on, off, cross sequence."""
+    stacked = clean.select(
+        "line_no",
+        F.posexplode(F.array(*[F.col(c) for c in STREET_ROLES])).alias("_role", "street_name"),
+    ).where(F.col("street_name").isNotNull())
+    stride = span.hi - span.lo + 1
+    return stacked.groupBy("street_name").agg(
+        F.min(F.col("_role").cast("long") * F.lit(stride) + (F.col("line_no") - F.lit(span.lo))).alias("_first")
+    )
+
+
+def dimensions_from_members(
+    lines: DataFrame, streets: DataFrame, mode: str, span: Span
+) -> dict[str, DataFrame]:
+    """The six dimensions from precomputed members (``line_members``, ``street_members``)."""
+
+    def members(name: str) -> DataFrame:
+        return lines.where(F.col("_set") == _set_id(MEMBER_SETS[name])).select(*MEMBER_SETS[name], "_first")
+
+    d = F.col("calendar_date")
+    dates = sequence_keys(members("dim_date"), "date_key", "_first", span=span).select(
+        d,
+        F.year(d).cast("long").alias("year"),
+        F.month(d).cast("long").alias("month"),
+        F.dayofmonth(d).cast("long").alias("day"),
+        weekday_name(d).alias("weekday"),
+        "date_key",
+    )
+    times = sequence_keys(members("dim_time"), "time_key", "_first", start=0, span=span).select(
+        "clock_time", "hour", "minute", "time_key"
+    )
+    places = sequence_keys(members("dim_location"), "location_key", "_first", span=span).select(
+        "borough", "zip_code", "location_key"
+    )
+    vehicles = members("dim_vehicle_type").where(F.col("vehicle_type").isNotNull())
+    factors = members("dim_contributing_factor").where(F.col("factor_name").isNotNull())
+    stride = span.hi - span.lo + 1
+    return {
+        "dim_date": dates,
+        "dim_time": times,
+        "dim_location": places,
+        "dim_street": _named_dimension(streets, "street_name", "street_key", mode, Span(0, 3 * stride - 1, 3 * span.n)),
+        "dim_vehicle_type": _named_dimension(vehicles, "vehicle_type", "vehicle_type_key", mode, span),
+        "dim_contributing_factor": _named_dimension(factors, "factor_name", "factor_key", mode, span),
+    }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators import cleaning as C
 from starforge.operators import dimensions as D
-from starforge.plans.star import Star, build_star, refresh_star, stage_clean
+from starforge.plans.star import Star, build_star_staged, refresh_star, stage_clean
 from starforge.schema import RAW_TEXT_COLUMNS
 from starforge.session import run_folder
 from starforge.sources.tables import read_extract, read_table, require_columns, spread
@@ -33,8 +33,9 @@ def staged_clean(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
 
 def in_memory_star(spark: SparkSession, data_dir: str, mode: str = "resolve") -> Star:
     """The seven star tables over a staged clean table, without writing the star."""
-    clean = staged_clean(spark, data_dir, f"star-{mode}")
-    return build_star(clean, mode, RUN_DATE)
+    folder = run_folder(spark, f"star-{mode}")
+    clean = stage_clean(read_extract(spark, data_dir), folder)
+    return build_star_staged(clean, f"{folder}/_members", mode, RUN_DATE)
 
 
 def raw_extract(spark: SparkSession, data_dir: str) -> DataFrame:

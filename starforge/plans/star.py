@@ -40,17 +40,23 @@ class Star:
             df.createOrReplaceTempView(f"{prefix}{name}")
 
 
-def build_dimensions(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> dict[str, DataFrame]:
-    """The six dimensions of a clean table (``span``: its line-number span, if known)."""
+def build_dimensions(
+    clean: DataFrame, mode: str = "resolve", span: Span | None = None, staging: str | None = None
+) -> dict[str, DataFrame]:
+    """The six dimensions of a clean table (``span``: its line-number span, if known).
+
+    Members are collected in two passes over ``clean`` (one grouping-sets aggregation for the
+    five one-value-per-line dimensions, one for the stacked street roles). With ``staging`` the
+    small member tables are written there once, so numbering the six dimensions reads them
+    instead of rescanning the clean table.
+    """
     span = span or Span.of(clean, "line_no")
-    return {
-        "dim_date": D.dim_date(clean, span),
-        "dim_time": D.dim_time(clean, span),
-        "dim_location": D.dim_location(clean, span),
-        "dim_street": D.dim_street(clean, mode, span),
-        "dim_vehicle_type": D.dim_vehicle_type(clean, mode, span),
-        "dim_contributing_factor": D.dim_contributing_factor(clean, mode, span),
-    }
+    lines = D.line_members(clean)
+    streets = D.street_members(clean, span)
+    if staging:
+        lines = stage(lines, f"{staging}/line_members")
+        streets = stage(streets, f"{staging}/street_members")
+    return D.dimensions_from_members(lines, streets, mode, span)
 
 
 def build_star(clean: DataFrame, mode: str = "resolve", run_date: dt.date | None = None) -> Star:
@@ -60,6 +66,13 @@ def build_star(clean: DataFrame, mode: str = "resolve", run_date: dt.date | None
     return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date, span)})
 
 
+def build_star_staged(clean: DataFrame, folder: str, mode: str = "resolve", run_date: dt.date | None = None) -> Star:
+    """Like ``build_star``, but the dimension members are written once under ``folder``."""
+    span = Span.of(clean, "line_no")
+    dims = build_dimensions(clean, mode, span, staging=folder)
+    return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date, span)})
+
+
 def stage_clean(raw: DataFrame, folder: str) -> DataFrame:
     """Clean the extract once and stage it, so every output reuses the same written rows."""
     return stage(clean_collisions(raw), f"{folder}/_staging/clean_collisions")
@@ -78,10 +91,11 @@ def refresh_star(
     dimensions and written last. Returns the seven tables as read back from ``target``.
     """
     spark = raw.sparkSession
-    clean = stage_clean(raw, staging or run_folder(spark, "refresh-staging"))
+    staging = staging or run_folder(spark, "refresh-staging")
+    clean = stage_clean(raw, staging)
     span = Span.of(clean, "line_no")
     written: dict[str, DataFrame] = {}
-    for name, df in build_dimensions(clean, mode, span).items():
+    for name, df in build_dimensions(clean, mode, span, staging=f"{staging}/_members").items():
         written[name] = stage(df, f"{target}/{name}")
     fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date, span)
     written["fact_collision"] = stage(fact, f"{target}/fact_collision")
