@@ -6,8 +6,8 @@ keys come from ``keys.sequence_keys``, so no step gathers the dimension into one
 
 Unknown members: in ``resolve`` mode (the default) a literal ``UNKNOWN`` value is not numbered
 and maps, like a missing value, to the key-0 ``UNKNOWN`` member. In ``append`` mode every value
-is numbered, ``UNKNOWN`` included, and the key-0 row is added beside it, reproducing the original
-warehouse, where a literal ``UNKNOWN`` matches two members.
+is numbered, ``UNKNOWN`` included, and the key-0 row is added beside it, so a literal
+``UNKNOWN`` matches two members -- the behaviour of warehouses loaded that way.
 """
 
 from __future__ import annotations

@@ -59,6 +59,11 @@ def sequence_keys(
         return df.withColumn(name, F.lit(None).cast("long"))
     lo, hi, n = span.lo, span.hi, span.n
     buckets = max(1, math.ceil(n / rows_per_bucket))
+    if buckets == 1:
+        # At most ``rows_per_bucket`` rows: one bucket, so its offset is zero and the numbering
+        # is a single window over that bounded set -- no bucket counts needed.
+        single = Window.partitionBy(F.lit(0)).orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(single) + F.lit(start - 1)).cast("long"))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucket = F.floor((F.col(position) - F.lit(lo)) / F.lit(width)).cast("long")
 

@@ -10,18 +10,34 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is broadcast to every task.
+# Largest dimension that is broadcast to every task: a row cap and an estimated byte size.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 NULL_SALT_BUCKETS = 64
 
 
-def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``limit`` rows (counted, not estimated)."""
-    return dim.limit(limit + 1).count() <= limit
+def estimated_bytes(df: DataFrame) -> Column:
+    """A per-row size estimate: string lengths in bytes plus 8 bytes per column and 16 per row."""
+    parts = [F.lit(16 + 8 * len(df.columns))]
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            parts.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+    return reduce(lambda a, b: a + b, parts)
+
+
+def fits_broadcast(dim: DataFrame, rows: int = BROADCAST_ROW_LIMIT, size: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``dim`` has at most ``rows`` rows and about ``size`` bytes (measured, not guessed).
+
+    The measurement reads at most ``rows + 1`` rows, so a huge table is rejected early.
+    """
+    capped = dim.limit(rows + 1)
+    stats = capped.agg(F.count(F.lit(1)).alias("n"), F.sum(estimated_bytes(dim)).alias("b")).first()
+    return stats["n"] <= rows and (stats["b"] or 0) <= size
 
 
 def lookup_key(

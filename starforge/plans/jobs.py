@@ -157,7 +157,7 @@ def fact_collision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_collision_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collision fact as the original warehouse built it (null keys, UNKNOWN duplicates rows)."""
+    """Collision fact in append mode (missing names give null keys, UNKNOWN duplicates rows)."""
     return in_memory_star(spark, data_dir, "append").fact
 
 
@@ -168,6 +168,6 @@ def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_refresh_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh reproducing the original unknown-member behavior; returns the written fact."""
+    """Full refresh in append mode (null keys, UNKNOWN matching two members); returns the fact."""
     target = run_folder(spark, "warehouse-append")
     return refresh_star(read_extract(spark, data_dir), target, "append", RUN_DATE).fact

@@ -277,7 +277,7 @@ FROM joined"""
 
 # Collision fact, every key resolved (run date 2025-01-01).
 FACT_COLLISION_SQL = _fact_sql(True)
-# Collision fact as the original warehouse built it (run date 2025-01-01).
+# Collision fact in append mode (run date 2025-01-01).
 FACT_COLLISION_APPEND_SQL = _fact_sql(False)
 
 def _body(sql: str) -> str:
