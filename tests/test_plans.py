@@ -7,12 +7,17 @@ from starforge.plans import analytics_jobs as A
 from starforge.plans import jobs as J
 
 
-def _plan(df) -> str:
+def _plan(df, run: bool = False) -> str:
+    """The physical plan; with ``run`` the query executes first so the adaptive plan is final."""
+    if run:
+        df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_cleaning_is_codegen_without_python(spark, data_root):
-    plan = _plan(J.clean_collisions(spark, f"{data_root}/sf0.001"))
+    plan = _plan(J.clean_collisions(spark, f"{data_root}/sf0.001"), run=True)
+    assert "isFinalPlan=true" in plan
+    plan = plan.split("== Initial Plan ==")[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     projects = [line for line in plan.splitlines() if "Project [" in line]
     assert projects and all("*(" in line for line in projects), plan[:2000]
