@@ -230,3 +230,18 @@ def star_integrity_check(star: Star) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def write_fact_by_year(star: Star, path: str) -> DataFrame:
+    """Write the fact partitioned by crash year (from its date member) and count each partition.
+
+    Date-bounded queries over the written table read only the matching year folders. The date
+    dimension is broadcast after a size check; a null crash date gets its own partition.
+    Returns one row per partition: ``crash_year`` and ``facts``, counted from the written files.
+    """
+    spark = star.fact.sparkSession
+    years = _maybe_broadcast(
+        star["dim_date"].select("date_key", F.year("calendar_date").cast("long").alias("crash_year"))
+    )
+    star.fact.join(years, "date_key").write.mode("overwrite").partitionBy("crash_year").parquet(path)
+    return spark.read.parquet(path).groupBy("crash_year").agg(F.count(F.lit(1)).cast("long").alias("facts"))

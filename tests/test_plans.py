@@ -43,3 +43,19 @@ def test_fact_has_no_cartesian_or_nested_loop_join(spark, data_root):
 def test_top_k_is_an_ordered_limit(spark, data_root):
     plan = _plan(A.top_streets_by_injuries(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_year_partitioned_fact_prunes_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from starforge.operators.cleaning import clean_collisions
+    from starforge.plans.export import write_fact_by_year
+    from starforge.plans.star import build_star
+    from tests.fixtures import csv_extract
+
+    star = build_star(clean_collisions(csv_extract(spark)), "resolve")
+    path = str(tmp_path / "fact_by_year")
+    counts = {r.crash_year: r.facts for r in write_fact_by_year(star, path).collect()}
+    assert counts == {2021: 3, 2020: 1, None: 1}
+    plan = _plan(spark.read.parquet(path).where(F.col("crash_year") == 2021))
+    assert "PartitionFilters: [isnotnull(crash_year" in plan
