@@ -42,19 +42,25 @@ def raw_column_profile(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) ->
 def exact_duplicate_lines(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
     """Lines that repeat an earlier line in every column (null equal to null).
 
-    Groups of copies are found by aggregation (partial aggregation first), and only groups with
-    two or more lines are joined back; a very large group is split by adaptive skew handling
-    instead of landing whole in one window task.
+    A 64-bit fingerprint of the cells is counted first (8 bytes per line, partial aggregation),
+    so only lines whose fingerprint occurs twice or more take part in the exact comparison.
+    Groups of copies are then found by aggregation and joined back; a very large group is split
+    by adaptive skew handling instead of landing whole in one window task.
     """
+    marked = raw.withColumn("_fp", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in columns]))
+    repeated = marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
+    candidates = marked.join(repeated, "_fp", "left_semi")
     groups = (
-        raw.groupBy(*columns)
+        candidates.groupBy("_fp", *columns)
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .drop("_n")
     )
     g = groups.alias("g")
-    r = raw.alias("r")
-    cond = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in columns])
+    r = candidates.alias("r")
+    cond = (F.col("r._fp") == F.col("g._fp")) & reduce(
+        lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in columns]
+    )
     return (
         r.join(g, cond)
         .where(F.col("r.line_no") > F.col("g.first_line_no"))
