@@ -86,6 +86,21 @@ def star_casualty_join(star: Star) -> DataFrame:
     )
 
 
+def lowest_keys(fact: DataFrame, n: int) -> DataFrame:
+    """The ``n`` fact rows with the lowest ``collision_key``.
+
+    A refreshed fact numbers its rows 1..N without gaps, so those rows are exactly
+    ``collision_key <= n``: a filter that reaches the Parquet scan and skips every row group
+    beyond the first keys, instead of scanning the whole fact for a top-n. When keys have gaps
+    (e.g. after facts were removed by a merge) the filter finds fewer rows and an ordered limit
+    is used instead.
+    """
+    head = fact.where(F.col("collision_key") <= F.lit(n))
+    if head.count() >= min(n, fact.limit(n).count()):
+        return head
+    return fact.orderBy("collision_key").limit(n)
+
+
 def check_limit(limit_rows) -> int:
     """A row limit must be a non-negative integer; anything else is rejected before running."""
     if isinstance(limit_rows, bool) or not isinstance(limit_rows, int) or limit_rows < 0:
@@ -116,7 +131,12 @@ def casualty_export(star: Star, path: str, limit_rows: int = 200) -> ExportResul
     spark = star.fact.sparkSession
     if n == 0:
         return ExportResult(None, 0)
-    chosen = star_casualty_join(star).orderBy("collision_key").limit(n).select(*EXPORT_COLUMNS)
+    chosen = (
+        star_casualty_join(Star({**star.tables, "fact_collision": lowest_keys(star.fact, n)}))
+        .orderBy("collision_key")
+        .limit(n)
+        .select(*EXPORT_COLUMNS)
+    )
     # At most ``limit_rows`` rows: a single output file is the export's format.
     staged = run_folder(spark, "export-staging")
     chosen.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staged)
