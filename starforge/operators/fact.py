@@ -12,6 +12,7 @@ from starforge.operators.dimensions import _check_mode
 from starforge.operators.keys import Span, sequence_keys
 from starforge.operators.lookup import fits_broadcast, lookup_key
 from starforge.schema import FACT_COLUMNS, MEASURES
+from starforge.session import run_concurrently
 
 NAME_KEYS = [
     # (fact column, dimension table, dimension name column, key column, fact key column)
@@ -46,7 +47,7 @@ def fact_collision(
     """
     _check_mode(mode)
     span = span or Span.of(clean, "line_no")
-    small = {name: fits_broadcast(dim) for name, dim in dims.items()}
+    small = run_concurrently({name: (lambda d=dim: fits_broadcast(d)) for name, dim in dims.items()})
     ts = F.col("crash_ts")
     fact = clean.select(
         "line_no",

@@ -18,7 +18,7 @@ from starforge.operators.cleaning import clean_collisions
 from starforge.operators.fact import fact_collision
 from starforge.operators.keys import Span
 from starforge.schema import DIMENSION_TABLES, STAR_TABLES
-from starforge.session import run_folder, stage
+from starforge.session import run_concurrently, run_folder, stage
 
 
 @dataclass
@@ -54,8 +54,13 @@ def build_dimensions(
     lines = D.line_members(clean)
     streets = D.street_members(clean, span)
     if staging:
-        lines = stage(lines, f"{staging}/line_members")
-        streets = stage(streets, f"{staging}/street_members")
+        staged = run_concurrently(
+            {
+                "lines": lambda: stage(lines, f"{staging}/line_members"),
+                "streets": lambda: stage(streets, f"{staging}/street_members"),
+            }
+        )
+        lines, streets = staged["lines"], staged["streets"]
     return D.dimensions_from_members(lines, streets, mode, span)
 
 
@@ -94,9 +99,9 @@ def refresh_star(
     staging = staging or run_folder(spark, "refresh-staging")
     clean = stage_clean(raw, staging)
     span = Span.of(clean, "line_no")
-    written: dict[str, DataFrame] = {}
-    for name, df in build_dimensions(clean, mode, span, staging=f"{staging}/_members").items():
-        written[name] = stage(df, f"{target}/{name}")
+    dims = build_dimensions(clean, mode, span, staging=f"{staging}/_members")
+    # The six dimension writes are independent; they run side by side, the fact strictly after.
+    written = run_concurrently({name: (lambda n=name, df=df: stage(df, f"{target}/{n}")) for name, df in dims.items()})
     fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date, span)
     written["fact_collision"] = stage(fact, f"{target}/fact_collision")
     return Star({n: written[n] for n in STAR_TABLES})

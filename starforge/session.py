@@ -10,6 +10,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +20,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The shared working folder of this session (the checkpoint folder)."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = tempfile.mkdtemp(prefix="starforge-")
+        if sc is None:
+            spark.conf.set("spark.checkpoint.dir", conf)
+    if sc is None:
+        return conf.rstrip("/")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir().rstrip("/")
 
 
+T = TypeVar("T")
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from several driver threads and collect their results.
+
+    Small jobs (writing a dimension, measuring a table) leave most of a cluster idle when run
+    one after another; submitted together, the scheduler runs their tasks side by side.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/starforge/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -20,8 +20,13 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     session's parallelism. A large input already has many splits and is left untouched, so this
     never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (remote clients) leave partitioning to the server.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, key) if key else df.repartition(cores)
 
