@@ -70,3 +70,28 @@ def test_csv_round_trip_keeps_awkward_names(spark, tmp_path):
     back = csv_round_trip(df, str(tmp_path / "dim"), schema)
     assert sorted(map(tuple, back.collect())) == sorted((n, i) for i, n in enumerate(names))
     assert CSV_READ_OPTIONS["multiLine"] == "true"
+
+
+def test_single_csv_file_drives_the_refresh(spark, tmp_path):
+    import pytest
+
+    from starforge.operators.cleaning import clean_collisions
+    from starforge.plans.star import build_star
+    from starforge.sources.csv_files import read_csv_extract
+    from starforge.sources.tables import MissingColumnError
+    from tests.fixtures import GOLDEN_CSV, csv_extract
+
+    path = tmp_path / "crashes.csv"
+    path.write_text(GOLDEN_CSV, encoding="utf-8")
+    from_file = build_star(clean_collisions(read_csv_extract(spark, str(path))), "resolve")
+    from_rows = build_star(clean_collisions(csv_extract(spark)), "resolve")
+
+    def rows(star, name):
+        return sorted(map(tuple, star[name].collect()), key=str)
+
+    for name in from_file.tables:
+        assert rows(from_file, name) == rows(from_rows, name)
+    bad = tmp_path / "bad.csv"
+    bad.write_text("collision_id,crash_date\n1,2021-01-01\n", encoding="utf-8")
+    with pytest.raises(MissingColumnError, match="crash_time"):
+        read_csv_extract(spark, str(bad))
