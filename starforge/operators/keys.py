@@ -89,3 +89,39 @@ def sequence_keys(
         .withColumn(name, (F.row_number().over(within) + F.col("_offset") + F.lit(start - 1)).cast("long"))
         .drop("_bucket", "_offset")
     )
+
+
+def ordered_positions(df: DataFrame, order: list[Column | str], folder: str, name: str = "_pos") -> DataFrame:
+    """Add ``name`` = 0, 1, 2, ... following the total sort ``order``, skew-proof.
+
+    A global sort range-partitions on the whole sort key, so even one key value holding a large
+    share of the rows is split over many tasks. Each task tags its rows with its partition index
+    and a per-partition counter; the tagged table is written to ``folder`` so later steps see
+    exactly these tags, the per-partition row counts (one row per partition) give running
+    offsets, and position = offset + index within the partition.
+    """
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    tagged.write.mode("overwrite").parquet(folder)
+    staged = df.sparkSession.read.parquet(folder)
+    within = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    offsets = (
+        staged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .select("_part", "_offset")
+    )
+    return (
+        staged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + within).cast("long"))
+        .drop("_part", "_mid", "_offset")
+    )

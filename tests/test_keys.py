@@ -34,3 +34,33 @@ def test_wider_span_and_empty_input(spark):
     assert got == {i: i - 9 for i in range(10, 30)}
     empty = sequence_keys(df.limit(0), "k", "id")
     assert empty.count() == 0 and "k" in empty.columns
+
+
+def test_ordered_positions_split_a_hot_key(spark, tmp_path):
+    from starforge.operators.keys import ordered_positions
+
+    # Made-up rows: one key holds half of all rows, the rest are spread over many keys.
+    rows = [(0, i) for i in range(500)] + [(k, j) for k in range(1, 101) for j in range(5)]
+    df = spark.createDataFrame(rows, "k long, t long").repartition(7)
+    got = ordered_positions(df, ["k", "t"], str(tmp_path / "o"))
+    want = _global(df.withColumn("id", F.struct("k", "t")), ["k", "t"], 0)
+    assert {(r.k, r.t): r._pos for r in got.collect()} == {(i.k, i.t): v for i, v in want.items()}
+
+
+def test_history_of_a_hot_crash(spark):
+    import datetime as dt
+
+    from starforge.operators.revisions import revision_history
+
+    base = dt.datetime(2024, 1, 1)
+    # Made-up feed images: crash 7 is revised 300 times (with equal delivery times), crash 8 once.
+    rows = [(7, s, base + dt.timedelta(seconds=s // 2), s % 3, 0) for s in range(300)] + [(8, 1000, base, 1, 1)]
+    images = spark.createDataFrame(
+        rows, "collision_id long, update_seq long, delivered_at timestamp_ntz, number_of_persons_injured long, number_of_persons_killed long"
+    ).repartition(5)
+    hist = {(r.collision_id, r.version): r for r in revision_history(images).collect()}
+    assert len(hist) == 301
+    assert [hist[(7, v)].update_seq for v in range(1, 301)] == list(range(300))
+    assert hist[(7, 300)].is_current and hist[(7, 300)].valid_to is None
+    assert not hist[(7, 1)].is_current and hist[(7, 1)].valid_to == base
+    assert hist[(8, 1)].is_current and hist[(8, 1)].version == 1
