@@ -14,9 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import run_folder
+
 # Target number of rows per numbering bucket (one window partition).
 ROWS_PER_BUCKET = 1 << 20
 
+# Positions spread over more than this many times the row count count as sparse.
+SPARSE_FACTOR = 8
+
 
 @dataclass(frozen=True)
 class Span:
@@ -59,6 +64,11 @@ def sequence_keys(
         return df.withColumn(name, F.lit(None).cast("long"))
     lo, hi, n = span.lo, span.hi, span.n
     buckets = max(1, math.ceil(n / rows_per_bucket))
+    if buckets > 1 and (hi - lo + 1) > SPARSE_FACTOR * n:
+        # Sparse positions would make equal-width buckets uneven: sort globally instead.
+        folder = run_folder(df.sparkSession, "sequence")
+        ranked = ordered_positions(df, order, f"{folder}/ordered", name="_seq")
+        return ranked.withColumn(name, (F.col("_seq") + F.lit(start)).cast("long")).drop("_seq")
     if buckets == 1:
         # At most ``rows_per_bucket`` rows: one bucket, so its offset is zero and the numbering
         # is a single window over that bounded set -- no bucket counts needed.

@@ -77,16 +77,16 @@ def _ts(d: str, t: str) -> str:
     )
 
 
-def _stripped_columns() -> str:
+def _stripped_columns(table: str = "crash_records", keys: str = "line_no") -> str:
     cols = ",\n    ".join(f"{_stripped(c)} AS s_{c}" for c in RAW_TEXT_COLUMNS)
     req = " AND ".join(f"NOT {_missing(c)}" for c in ["collision_id", "crash_date", "crash_time"])
-    return f"SELECT line_no, ({req}) AS required_ok,\n    {cols}\n  FROM crash_records"
+    return f"SELECT {keys}, ({req}) AS required_ok,\n    {cols}\n  FROM {table}"
 
 
-def _typed_columns() -> str:
+def _typed_columns(keys: str = "line_no", source: str = "stripped") -> str:
     d = _dec("s_collision_id")
     parts = [
-        "line_no",
+        keys,
         "required_ok",
         f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END AS collision_id",
         f"{_ts('s_crash_date', 's_crash_time')} AS crash_ts",
@@ -99,7 +99,7 @@ def _typed_columns() -> str:
         f"{_upper('s_vehicle_type_code1')} AS vehicle_type",
         f"{_upper('s_contributing_factor_vehicle_1')} AS factor_name",
     ]
-    return "SELECT " + ",\n    ".join(parts) + "\n  FROM stripped"
+    return "SELECT " + ",\n    ".join(parts) + f"\n  FROM {source}"
 
 
 _NONZERO = " OR ".join(f"{m} <> 0" for m in MEASURES)
@@ -506,3 +506,89 @@ RAW_COLUMN_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
 EXACT_DUPLICATE_LINES_SQL = f"""SELECT line_no, first_line_no FROM (
   SELECT line_no, min(line_no) OVER (PARTITION BY {_RAW_COLS}) AS first_line_no FROM crash_records)
 WHERE line_no > first_line_no"""
+
+
+_IMAGE_COLS = (
+    "collision_id, crash_ts, borough, zip_code, on_street_name, off_street_name, cross_street_name, "
+    + ", ".join(MEASURES)
+    + ", latitude, longitude, vehicle_type, factor_name"
+)
+
+# Distinct feed messages cleaned without the all-zero filter, as common table expressions
+# ending in ``feed_images``; ``extract_images`` is the same rule over the extract.
+FEED_CTE = f"""feed_distinct AS (
+  SELECT * FROM crash_updates QUALIFY row_number() OVER (PARTITION BY update_seq ORDER BY delivered_at) = 1
+),
+feed_stripped AS (
+  {_stripped_columns("feed_distinct", "update_seq, delivered_at")}
+),
+feed_typed AS (
+  {_typed_columns("update_seq, delivered_at", "feed_stripped")}
+),
+feed_images AS (
+  SELECT update_seq, delivered_at, {_IMAGE_COLS} FROM feed_typed WHERE required_ok AND collision_id IS NOT NULL
+),
+extract_images AS (
+  SELECT line_no, {_IMAGE_COLS} FROM typed WHERE required_ok AND collision_id IS NOT NULL
+)"""
+
+
+def _with_feed(body: str) -> str:
+    return f"WITH {CLEAN_CTE},\n{FEED_CTE}\n{body}"
+
+
+# Feed messages delivered more than once and whether all copies are identical.
+FEED_REDELIVERY_REPORT_SQL = f"""SELECT update_seq, sum(n) AS copies, count(*) = 1 AS identical FROM (
+  SELECT update_seq, delivered_at, {_RAW_COLS}, count(*) AS n FROM crash_updates
+  GROUP BY ALL) GROUP BY update_seq HAVING sum(n) > 1"""
+
+# Messages and crashes per delivery-lag bucket.
+FEED_LATENESS_PROFILE_SQL = _with_feed(
+    """SELECT lag_bucket, count(*) AS messages, count(DISTINCT collision_id) AS collisions FROM (
+  SELECT collision_id, CASE WHEN crash_ts IS NULL THEN 'unknown'
+    WHEN delivered_at < crash_ts THEN 'negative'
+    WHEN delivered_at < crash_ts + INTERVAL 1 HOUR THEN 'under_1h'
+    WHEN delivered_at < crash_ts + INTERVAL 1 DAY THEN '1h_to_1d'
+    WHEN delivered_at < crash_ts + INTERVAL 7 DAY THEN '1d_to_7d'
+    WHEN delivered_at < crash_ts + INTERVAL 30 DAY THEN '7d_to_30d'
+    WHEN delivered_at < crash_ts + INTERVAL 365 DAY THEN '30d_to_365d'
+    ELSE 'over_365d' END AS lag_bucket FROM feed_images) GROUP BY lag_bucket"""
+)
+
+# Version history of every revised crash.
+CRASH_REVISION_HISTORY_SQL = _with_feed(
+    """SELECT collision_id,
+  row_number() OVER w AS version, update_seq, delivered_at AS valid_from,
+  lead(delivered_at) OVER w AS valid_to, lead(update_seq) OVER w IS NULL AS is_current,
+  number_of_persons_injured, number_of_persons_killed
+FROM feed_images WINDOW w AS (PARTITION BY collision_id ORDER BY delivered_at, update_seq)"""
+)
+
+# Crashes whose death count a later revision raised.
+KILLED_COUNT_UPGRADES_SQL = _with_feed(
+    """, base AS (SELECT collision_id, arg_max(number_of_persons_killed, line_no) AS extract_killed
+  FROM extract_images GROUP BY collision_id),
+ordered AS (SELECT f.*, b.extract_killed FROM feed_images f JOIN base b USING (collision_id))
+SELECT collision_id, extract_killed,
+  arg_max(number_of_persons_killed, (delivered_at, update_seq)) AS latest_killed,
+  arg_min(delivered_at, (delivered_at, update_seq)) FILTER (WHERE number_of_persons_killed > extract_killed) AS first_raised_at
+FROM ordered GROUP BY collision_id, extract_killed
+HAVING arg_max(number_of_persons_killed, (delivered_at, update_seq)) > extract_killed"""
+)
+
+_IMAGE_REST = _IMAGE_COLS.replace("collision_id, ", "", 1)
+
+# The clean crash table with the feed merged in (feed beats extract, latest wins, zeros removed).
+CRASH_REVISION_UPSERT_SQL = _with_feed(
+    f""", ranked AS (
+  SELECT collision_id, 0 AS source, CAST(NULL AS TIMESTAMP) AS d, CAST(NULL AS BIGINT) AS update_seq, line_no,
+    {_IMAGE_REST} FROM extract_images
+  UNION ALL
+  SELECT collision_id, 1, delivered_at, update_seq, CAST(NULL AS BIGINT), {_IMAGE_REST} FROM feed_images
+),
+winners AS (
+  SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY collision_id
+    ORDER BY source DESC, d DESC NULLS LAST, update_seq DESC NULLS LAST, line_no DESC NULLS LAST) = 1
+)
+SELECT {_IMAGE_COLS}, update_seq FROM winners WHERE {_NONZERO}"""
+)
