@@ -592,3 +592,24 @@ winners AS (
 )
 SELECT {_IMAGE_COLS}, update_seq FROM winners WHERE {_NONZERO}"""
 )
+
+# Outcome class, rows returned, total rows and cut-short flag of every saved response.
+RESPONSE_ENVELOPE_AUDIT_SQL = """WITH parsed AS (
+  SELECT response_id, status_code, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM query_responses
+), measured AS (
+  SELECT response_id, status_code, j,
+    COALESCE(CASE WHEN json_type(j, '$.rows') = 'ARRAY' THEN json_array_length(j, '$.rows') END, 0) AS n_rows,
+    COALESCE(CASE WHEN json_type(j, '$.schema.fields') = 'ARRAY' THEN json_array_length(j, '$.schema.fields') END, 0) AS n_fields,
+    TRY_CAST(json_extract_string(j, '$.totalRows') AS BIGINT) AS total_rows
+  FROM parsed
+)
+SELECT response_id,
+  CASE WHEN status_code <> 200 OR COALESCE(json_exists(j, '$.error'), FALSE) THEN 'error'
+    WHEN j IS NULL THEN 'invalid_json'
+    WHEN json_type(j, '$.jobComplete') = 'BOOLEAN' AND NOT json_extract(j, '$.jobComplete')::BOOLEAN THEN 'incomplete'
+    WHEN n_fields = 0 THEN 'no_schema'
+    WHEN n_rows = 0 THEN 'no_rows'
+    ELSE 'rows' END AS outcome,
+  CAST(n_rows AS BIGINT) AS rows_returned, total_rows,
+  COALESCE(json_exists(j, '$.pageToken'), FALSE) OR COALESCE(total_rows > n_rows, FALSE) AS cut_short
+FROM measured"""
