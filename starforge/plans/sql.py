@@ -613,3 +613,42 @@ SELECT response_id,
   CAST(n_rows AS BIGINT) AS rows_returned, total_rows,
   COALESCE(json_exists(j, '$.pageToken'), FALSE) OR COALESCE(total_rows > n_rows, FALSE) AS cut_short
 FROM measured"""
+
+_USABLE_RESPONSES = """usable AS (
+  SELECT response_id, body::JSON AS j FROM query_responses
+  WHERE status_code = 200 AND json_valid(body)
+    AND json_type(body::JSON, '$.schema.fields') = 'ARRAY' AND json_array_length(body::JSON, '$.schema.fields') > 0
+    AND json_type(body::JSON, '$.rows') = 'ARRAY' AND json_array_length(body::JSON, '$.rows') > 0
+)"""
+
+# Every cell of every usable response paired with its field name by position.
+EXPORT_RESPONSE_FLATTEN_SQL = f"""WITH {_USABLE_RESPONSES}
+SELECT response_id, r.i + 1 AS row_no, k.i + 1 AS field_no,
+  json_extract_string(j, '$.schema.fields[' || k.i || '].name') AS field_name,
+  json_extract_string(j, '$.rows[' || r.i || '].f[' || k.i || '].v') AS value
+FROM usable,
+  LATERAL (SELECT range AS i FROM range(CAST(json_array_length(j, '$.rows') AS BIGINT))) r,
+  LATERAL (SELECT range AS i FROM range(CAST(json_array_length(j, '$.schema.fields') AS BIGINT))) k"""
+
+_FIVE = ["calendar_date", "borough", "zip_code", "number_of_persons_injured", "number_of_persons_killed"]
+_FIVE_NAMES = " AND ".join(
+    f"json_extract_string(j, '$.schema.fields[{i}].name') = '{n}'" for i, n in enumerate(_FIVE)
+)
+
+
+def _cell(i: int) -> str:
+    return f"json_extract_string(j, '$.rows[' || r.i || '].f[{i}].v')"
+
+
+def _whole(i: int) -> str:
+    return f"CASE WHEN regexp_full_match({_cell(i)}, '[+-]?[0-9]+') THEN TRY_CAST({_cell(i)} AS BIGINT) END"
+
+
+# Typed export rows of responses whose schema is exactly the export's five fields.
+RESPONSE_ROWS_TYPED_SQL = f"""WITH {_USABLE_RESPONSES}
+SELECT response_id, r.i + 1 AS row_no,
+  CASE WHEN regexp_full_match({_cell(0)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({_cell(0)} AS DATE) END AS calendar_date,
+  {_cell(1)} AS borough, {_cell(2)} AS zip_code,
+  {_whole(3)} AS number_of_persons_injured, {_whole(4)} AS number_of_persons_killed
+FROM usable, LATERAL (SELECT range AS i FROM range(CAST(json_array_length(j, '$.rows') AS BIGINT))) r
+WHERE json_array_length(j, '$.schema.fields') = 5 AND {_FIVE_NAMES}"""
