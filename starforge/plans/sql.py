@@ -652,3 +652,50 @@ SELECT response_id, r.i + 1 AS row_no,
   {_whole(3)} AS number_of_persons_injured, {_whole(4)} AS number_of_persons_killed
 FROM usable, LATERAL (SELECT range AS i FROM range(CAST(json_array_length(j, '$.rows') AS BIGINT))) r
 WHERE json_array_length(j, '$.schema.fields') = 5 AND {_FIVE_NAMES}"""
+
+_LATEST_FEED = f"""latest AS (
+  SELECT *, ({_NONZERO}) AS has_casualties FROM feed_images
+  QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY delivered_at DESC, update_seq DESC) = 1
+)"""
+
+# Latest clean image per crash from the feed, all-zero images kept.
+CRASH_FEED_STREAM_INGEST_SQL = _with_feed(
+    f""", {_LATEST_FEED}
+SELECT {_IMAGE_COLS}, update_seq, delivered_at, has_casualties FROM latest"""
+)
+
+# Daily totals over each crash's latest feed image.
+STREAMING_DAILY_CASUALTY_TOTALS_SQL = _with_feed(
+    f""", {_LATEST_FEED}
+SELECT CAST(crash_ts AS DATE) AS calendar_date, count(*) AS crashes,
+  {_s('number_of_persons_injured')} AS persons_injured, {_s('number_of_persons_killed')} AS persons_killed
+FROM latest WHERE has_casualties GROUP BY 1"""
+)
+
+# First fatal feed image per crash.
+STREAMING_FATALITY_ALERTS_SQL = _with_feed(
+    """SELECT collision_id, update_seq, delivered_at, number_of_persons_killed AS persons_killed FROM feed_images
+WHERE number_of_persons_killed > 0
+QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY update_seq) = 1"""
+)
+
+# Distinct messages and crash ids per hour of arrival.
+STREAMING_HOURLY_MESSAGE_COUNTS_SQL = """SELECT date_trunc('hour', delivered_at) AS window_start,
+  date_trunc('hour', delivered_at) + INTERVAL 1 HOUR AS window_end,
+  count(DISTINCT update_seq) AS messages, count(DISTINCT collision_id) AS collisions
+FROM crash_updates GROUP BY 1"""
+
+# The street dimension read back from CSV equals the street dimension.
+DIM_STREET_CSV_ROUNDTRIP_SQL = DIM_STREET_SQL
+
+# Records per (year, district) folder of the partitioned export.
+CASUALTY_EXPORT_PARTITIONED_SQL = f"""SELECT CAST(year(calendar_date) AS BIGINT) AS year, borough, count(*) AS records
+FROM ({STAR_CASUALTY_JOIN_SQL}) GROUP BY 1, 2"""
+
+# Facts per crash-year partition.
+CRASH_YEAR_PARTITIONED_FACT_SQL = f"""SELECT CAST(year(calendar_date) AS BIGINT) AS crash_year, count(*) AS facts
+FROM ({STAR_CASUALTY_JOIN_SQL}) GROUP BY 1"""
+
+# Rows written by the 200-row export.
+EXPORT_ROW_COUNT_SQL = f"""SELECT CAST(least(200, count(*)) AS BIGINT) AS rows_written, least(200, count(*)) > 0 AS written
+FROM ({FACT_COLLISION_SQL})"""
