@@ -699,3 +699,32 @@ FROM ({STAR_CASUALTY_JOIN_SQL}) GROUP BY 1"""
 # Rows written by the 200-row export.
 EXPORT_ROW_COUNT_SQL = f"""SELECT CAST(least(200, count(*)) AS BIGINT) AS rows_written, least(200, count(*)) > 0 AS written
 FROM ({FACT_COLLISION_SQL})"""
+
+
+def _integrity_part(fk: str, dim_sql: str, key: str, null_attrs: list[str] | None) -> str:
+    if null_attrs is None:
+        unknown = f"{fk} = 0"
+    else:
+        cond = " AND ".join(f"{a} IS NULL" for a in null_attrs)
+        unknown = f"{fk} IN (SELECT {key} FROM ({dim_sql}) WHERE {cond})"
+    return f"""SELECT '{fk}' AS fk_column,
+  count(*) FILTER (WHERE {fk} IS NULL) AS null_keys,
+  count(*) FILTER (WHERE {fk} IS NOT NULL AND {fk} NOT IN (SELECT {key} FROM ({dim_sql}))) AS orphan_keys,
+  count(*) FILTER (WHERE {fk} IS NOT NULL AND {unknown}) AS unknown_rows,
+  (SELECT count(*) FROM (SELECT {key} FROM ({dim_sql}) GROUP BY 1 HAVING count(*) > 1)) AS duplicate_members
+FROM ({FACT_COLLISION_SQL})"""
+
+
+# Foreign-key integrity of the refreshed star.
+STAR_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join(
+    [
+        _integrity_part("vehicle_type_key", DIM_VEHICLE_TYPE_SQL, "vehicle_type_key", None),
+        _integrity_part("factor_key", DIM_CONTRIBUTING_FACTOR_SQL, "factor_key", None),
+        _integrity_part("date_key", DIM_DATE_SQL, "date_key", ["calendar_date", "year", "month", "day", "weekday"]),
+        _integrity_part("time_key", DIM_TIME_SQL, "time_key", ["clock_time", "hour", "minute"]),
+        _integrity_part("location_key", DIM_LOCATION_SQL, "location_key", ["borough", "zip_code"]),
+        _integrity_part("on_street_key", DIM_STREET_SQL, "street_key", None),
+        _integrity_part("cross_street_key", DIM_STREET_SQL, "street_key", None),
+        _integrity_part("off_street_key", DIM_STREET_SQL, "street_key", None),
+    ]
+)
