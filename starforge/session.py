@@ -1,14 +1,14 @@
 """Session-level helpers: the shared working folder and staging of intermediate tables.
 
 Intermediate tables are written under the folder the cluster names in ``spark.checkpoint.dir``
-(a shared file system on a real cluster), never under a machine-local temporary folder. Only when
-the session names no such folder -- a unit test on a laptop -- is a private one created and set.
+(a shared file system on a real cluster) or, where that is unset, under the session's warehouse
+folder, which all executors share too; never under a machine-local temporary folder. The
+session's settings are only read, never changed.
 """
 
 from __future__ import annotations
 
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -19,22 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared working folder of this session (the checkpoint folder)."""
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        sc = None
-    if sc is not None and sc.getCheckpointDir():
-        return sc.getCheckpointDir().rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="starforge-")
-        if sc is None:
-            spark.conf.set("spark.checkpoint.dir", conf)
-    if sc is None:
-        return conf.rstrip("/")
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir().rstrip("/")
+    """The shared working folder of this session: its checkpoint folder, else its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
 
 
 T = TypeVar("T")
