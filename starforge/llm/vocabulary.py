@@ -8,15 +8,18 @@ words it has met and hands only new ones to the tokenizer.
 from __future__ import annotations
 
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Words a worker remembers; beyond that it starts afresh, so its memory stays bounded.
 REMEMBERED_WORDS = 1_000_000
 
 PUNCTUATION = ".,;:!?"
+BYTE_NAMES = ByteLevel(add_prefix_space=False, use_regex=False)
 
 
 class WordIds(dict):
@@ -28,8 +31,9 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True
 
     def _encode(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and word.islower():
-            ids = [t.id for t in self.tokenizer.model.tokenize(word)]
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            # Nothing is left to normalise or to split: only the bytes' names and the merges remain.
+            ids = [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else BYTE_NAMES.pre_tokenize_str(word)[0][0])]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
@@ -38,7 +42,7 @@ class WordIds(dict):
         # Letters and the punctuation that ends a word never share a token, so "word," and
         # "word" share an entry.
         body = word.rstrip(PUNCTUATION)
-        if body and body != word and body[-1].isascii() and body[-1].isalpha():
+        if body and body != word and body[-1].isalpha():
             ids = self[body] + self[word[len(body) :]]
         else:
             ids = self._encode(word)
