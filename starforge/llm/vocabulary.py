@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Words a worker remembers; beyond that it starts afresh, so its memory stays bounded.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 PUNCTUATION = ".,;:!?"
 BYTE_NAMES = ByteLevel(add_prefix_space=False, use_regex=False)
