@@ -8,12 +8,12 @@ sketches are equal. Documents are therefore joined on block sketches within band
 
 * ``SKETCHED_BLOCKS`` block sketches are kept per band. A pair at the very threshold agrees on
   a third of them, so it escapes all of them with a probability under one in a thousand million.
-* A second sketch of 512 bits, one parity bit per hashed shingle, bounds the difference of a pair
+* A second sketch of 1024 bits, one parity bit per hashed shingle, bounds the difference of a pair
   from below and turns most chance partners away before their texts are fetched.
 * What is left is verified on the full shingle sets.
 
 Copies are one node from the start. A block that many nodes share isn't expanded into pairs:
-its members are first compared with one of them; those found connected need no comparison among
+its members are first compared with two of them; those found connected need no comparison among
 themselves, and only members of different components are compared after that.
 
 Nulls and odd rows: null texts and texts without words have an empty set and link with nothing;
@@ -39,9 +39,9 @@ from starforge.session import run_folder, stage
 
 SKETCHED_BLOCKS = 64
 BAND_RATIO = 1.6
-BIT_WORDS = 8  # 64-bit words of the bit sketch
+BIT_WORDS = 16  # 64-bit words of the bit sketch
 BITS = [f"s{i}" for i in range(BIT_WORDS)]
-LEADER_ORDERS = 4
+LEADER_ORDERS = 32
 NO_ID = -(1 << 63)
 
 
@@ -169,13 +169,13 @@ def similarity_components(documents: DataFrame, shingle_words: int = 5, percent:
         f"{folder}/nodes",
     )
 
-    # Blocks that several nodes share, each with a leader. The leader is the least node after a
-    # mask; a few masks take turns, so that one poorly connected leader doesn't hold up a group.
+    # Blocks that several nodes share, each with two leaders: the least and the greatest node after
+    # a mask. Many masks take turns, so that a poorly connected leader doesn't hold up a group.
     keys = docs.select("node", F.explode("keys").alias("key"))
     mask = F.xxhash64(F.pmod("key", F.lit(LEADER_ORDERS)))
     masked = keys.withColumn("_m", F.col("node").bitwiseXOR(mask))
     shared = masked.groupBy("key").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi")).where("_lo < _hi")
-    shared = shared.select("key", F.col("_lo").bitwiseXOR(mask).alias("lead"))
+    shared = shared.select("key", F.col("_lo").bitwiseXOR(mask).alias("lead"), F.col("_hi").bitwiseXOR(mask).alias("other"))
     blocks = stage(keys.join(shared, "key").distinct(), f"{folder}/blocks")
 
     sketch = ["n", *BITS]
@@ -183,7 +183,8 @@ def similarity_components(documents: DataFrame, shingle_words: int = 5, percent:
     def side(name: str, column: str) -> DataFrame:
         return nodes.select(F.col("node").alias(column), *sketch).alias(name)
 
-    to_lead = blocks.where("node <> lead").select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
+    leads = blocks.select("node", F.explode(F.array("lead", "other")).alias("lead")).where("node <> lead")
+    to_lead = leads.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
     near = to_lead.join(side("x", "a"), "a").join(side("y", "b"), "b").where(_near(threshold)).select("a", "b")
     links = _verified(near, nodes, documents, shingle_words, threshold, f"{folder}/first")
 
