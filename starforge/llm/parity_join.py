@@ -41,7 +41,7 @@ SKETCHED_BLOCKS = 64
 BAND_RATIO = 1.6
 BIT_WORDS = 16  # 64-bit words of the bit sketch
 BITS = [f"s{i}" for i in range(BIT_WORDS)]
-LEADER_ORDERS = 32
+LEADER_ORDERS = 12
 NO_ID = -(1 << 63)
 
 
