@@ -19,6 +19,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Wide enough for every 64-bit integer with 18 fractional digits to spare.
 EXACT_DECIMAL = "decimal(38,18)"
 
+# Digits past the 16th behind the point can't change a value's whole part, but they decide whether it is
+# whole or exactly a half. If any isn't zero, a single 1 stands for them all.
+LONG_FRACTION = r"^([^.]*\.[0-9]{16})[0-9]*[1-9][0-9]*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,13 +39,14 @@ def parse_decimal(c: Column | str, stripped: bool = False) -> Column:
     With ``stripped=True`` the input is already scrubbed and stripped text.
     """
     s = _stripped(c, stripped)
-    return F.when(s.rlike(NUMBER_PATTERN), s).try_cast(EXACT_DECIMAL)
+    return F.when(s.rlike(NUMBER_PATTERN), F.regexp_replace(s, LONG_FRACTION, "$11")).try_cast(EXACT_DECIMAL)
 
 
 def parse_double(c: Column | str, stripped: bool = False) -> Column:
-    """Double value of a numeric cell, else null. Zero and out-of-range values are kept."""
+    """Double value of a numeric cell, else null; so is a number beyond the range of doubles."""
     s = _stripped(c, stripped)
-    return F.when(s.rlike(NUMBER_PATTERN), s).try_cast("double")
+    value = F.when(s.rlike(NUMBER_PATTERN), s).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_whole_long(c: Column | str, stripped: bool = False) -> Column:
@@ -49,8 +54,10 @@ def parse_whole_long(c: Column | str, stripped: bool = False) -> Column:
 
     ``4000123.0`` and ``4.000123e6`` give 4000123; ``4000123.5`` and ``1e19`` give null.
     """
-    d = parse_decimal(c, stripped)
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    s = _stripped(c, stripped)
+    d = parse_decimal(s, stripped=True)
+    vanished = (d == 0) & s.rlike("^[^eE]*[1-9]")  # a tiny number such as 1e-30
+    return F.when((d == F.floor(d)) & ~vanished, d.try_cast("long"))
 
 
 def clean_count(c: Column | str, stripped: bool = False) -> Column:

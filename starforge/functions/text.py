@@ -87,7 +87,7 @@ def title_case(c: Column | str) -> Column:
     ``initcap`` is applied, and the inserted pairs are removed again. Built from codegen-capable
     expressions only, so it stays inside whole-stage code generation.
     """
-    marked = F.regexp_replace(F.lower(_col(c)), r"(\P{L})", "$1" + _BOUNDARY + " ")
+    marked = F.regexp_replace(_col(c), r"(\P{L})", "$1" + _BOUNDARY + " ")
     return F.regexp_replace(F.initcap(marked), _BOUNDARY + " ", "")
 
 

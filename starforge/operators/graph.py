@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.analytics import known_name
+from starforge.operators.components import component_labels
 from starforge.schema import STREET_ROLES
 from starforge.session import run_folder, stage
 
@@ -53,37 +54,14 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(clean: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Each street's component (the smallest name in it) and the component size.
-
-    Min-label propagation: every node starts with its own name and repeatedly takes the smallest
-    label among itself and its neighbours, until no label changes. The label table is written
-    every round, which cuts the lineage and lets the round's change test read it back cheaply.
-    """
-    spark = clean.sparkSession
-    folder = run_folder(spark, "components")
-    edges = stage(_both_directions(street_edges(clean)).select("src", "dst"), f"{folder}/edges")
-    labels = stage(street_nodes(clean).select("street_name", F.col("street_name").alias("label")), f"{folder}/labels-0")
-    for rnd in range(1, max_rounds + 1):
-        offers = (
-            edges.join(labels.withColumnRenamed("street_name", "src"), "src")
-            .groupBy(F.col("dst").alias("street_name"))
-            .agg(F.min("label").alias("offer"))
-        )
-        nxt = stage(
-            labels.join(offers, "street_name", "left").select(
-                "street_name",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
-            ),
-            f"{folder}/labels-{rnd}",
-        )
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.select("street_name", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
-    return labels.join(sizes, "label").select("street_name", F.col("label").alias("component"), "component_size")
+def connected_components(clean: DataFrame) -> DataFrame:
+    """Each street's component (the smallest name in it) and the component size."""
+    folder = run_folder(clean.sparkSession, "street-components")
+    nodes = stage(street_nodes(clean), f"{folder}/nodes")
+    found = component_labels(street_edges(clean).select("a", "b")).withColumnRenamed("node", "street_name")
+    labels = nodes.join(found, "street_name", "left").withColumn("component", F.coalesce("component", "street_name"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return labels.join(sizes, "component").select("street_name", "component", "component_size")
 
 
 def centrality(
@@ -91,7 +69,6 @@ def centrality(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     rounds_per_check: int = 10,
-    max_rounds: int = 2000,
 ) -> DataFrame:
     """Weighted PageRank of every street, iterated until the scores stop changing.
 
@@ -116,7 +93,7 @@ def centrality(
     base = (1.0 - damping) / n
     x = stage(nodes.select("street_name", F.lit(1.0 / n).alias("x")), f"{folder}/x-0")
     done = 0
-    while done < max_rounds:
+    while True:
         cur = x
         for _ in range(rounds_per_check):
             flow = (

@@ -81,13 +81,19 @@ def borough_from_position(clean: DataFrame, trees: int = 30, depth: int = 12, se
     )
 
 
+KMEANS_ROUNDS = 10_000
+
+
 def hotspot_clusters(clean: DataFrame, k: int = 20, seed: int = 3) -> DataFrame:
     """``k`` spatial clusters of crash positions (k-means), with their centres and totals."""
     points = clean.where(usable_position()).select(
         "latitude", "longitude", "number_of_persons_injured", "number_of_persons_killed"
     )
     assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
+    # Rounds end when the centres settle; the limit only guards against never getting there.
+    model = KMeans(k=k, seed=seed, maxIter=KMEANS_ROUNDS, featuresCol="features", predictionCol="cluster").fit(assembled)
+    if model.hasSummary and model.summary.numIter >= KMEANS_ROUNDS:
+        raise RuntimeError(f"cluster centres still move after {KMEANS_ROUNDS} rounds")
     assigned = model.transform(assembled)
     return assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).cast("long").alias("crashes"),

@@ -87,17 +87,7 @@ def star_casualty_join(star: Star) -> DataFrame:
 
 
 def lowest_keys(fact: DataFrame, n: int) -> DataFrame:
-    """The ``n`` fact rows with the lowest ``collision_key``.
-
-    A refreshed fact numbers its rows 1..N without gaps, so those rows are exactly
-    ``collision_key <= n``: a filter that reaches the Parquet scan and skips every row group
-    beyond the first keys, instead of scanning the whole fact for a top-n. When keys have gaps
-    (e.g. after facts were removed by a merge) the filter finds fewer rows and an ordered limit
-    is used instead.
-    """
-    head = fact.where(F.col("collision_key") <= F.lit(n))
-    if head.count() >= min(n, fact.limit(n).count()):
-        return head
+    """The ``n`` fact rows with the lowest ``collision_key``: each task sends its first ``n`` at most."""
     return fact.orderBy("collision_key").limit(n)
 
 
