@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from starforge.functions.temporal import weekday_name
 from starforge.operators.analytics import unknown_folded, usable_position
 
 FATALITY_FEATURES = ["hour_f", "weekday_f", "borough_f", "vehicle_f", "factor_f"]
+HASHED_FEATURES = 1 << 14
 
 
 def _holdout(df: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -40,16 +41,9 @@ def fatality_risk_model(clean: DataFrame, reg: float = 0.01) -> DataFrame:
     """Probability that a held-out crash is fatal, from a logistic model fitted on the rest."""
     data = fatality_features(clean).withColumn("y", F.col("label").cast("double"))
     train, test = _holdout(data)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in FATALITY_FEATURES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_i" for c in FATALITY_FEATURES],
-        outputCols=[f"{c}_v" for c in FATALITY_FEATURES],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_v" for c in FATALITY_FEATURES], outputCol="features")
-    model = Pipeline(
-        stages=[*indexers, encoder, assembler, LogisticRegression(labelCol="y", regParam=reg, maxIter=100)]
-    ).fit(train)
+    # Hashed features have a fixed width, however many spellings the free-text columns hold.
+    hasher = FeatureHasher(inputCols=FATALITY_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    model = Pipeline(stages=[hasher, LogisticRegression(labelCol="y", regParam=reg, maxIter=100)]).fit(train)
     scored = model.transform(test)
     return scored.select(
         "line_no", "label", vector_to_array("probability")[1].alias("fatal_probability")

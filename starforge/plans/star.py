@@ -18,7 +18,7 @@ from starforge.operators.cleaning import clean_collisions
 from starforge.operators.fact import fact_collision
 from starforge.operators.keys import Span
 from starforge.schema import DIMENSION_TABLES, STAR_TABLES
-from starforge.session import run_concurrently, run_folder, stage
+from starforge.session import remove_run_folder, run_concurrently, run_folder, stage
 
 
 @dataclass
@@ -93,10 +93,12 @@ def refresh_star(
     """Full refresh of the seven warehouse tables under ``target`` (one folder per table).
 
     The dimensions are written first and read back; the fact is resolved against the written
-    dimensions and written last. Returns the seven tables as read back from ``target``.
+    dimensions and written last. Returns the seven tables as read back from ``target``. The clean
+    table is staged on the way; without a ``staging`` folder of the caller's it is deleted at the end.
     """
     spark = raw.sparkSession
-    staging = staging or run_folder(spark, "refresh-staging")
+    own_staging = None if staging else run_folder(spark, "refresh-staging")
+    staging = staging or own_staging
     clean = stage_clean(raw, staging)
     span = Span.of(clean, "line_no")
     dims = build_dimensions(clean, mode, span, staging=f"{staging}/_members")
@@ -104,6 +106,8 @@ def refresh_star(
     written = run_concurrently({name: (lambda n=name, df=df: stage(df, f"{target}/{n}")) for name, df in dims.items()})
     fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date, span)
     written["fact_collision"] = stage(fact, f"{target}/fact_collision")
+    if own_staging:
+        remove_run_folder(spark, own_staging)
     return Star({n: written[n] for n in STAR_TABLES})
 
 

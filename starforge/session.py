@@ -55,6 +55,13 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_folder`` named for this very run, once nothing reads it any more."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialize the functions of ``module_name`` by value when they are sent to tasks.
 
