@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starforge.operators import revisions as R
+from starforge.operators.street_history import apply_register
 from starforge.session import run_folder, stage
 from starforge.sources.feed import read_feed
-from starforge.sources.tables import read_extract
+from starforge.sources.tables import read_extract, read_table
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -66,3 +67,8 @@ def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     star = refresh_star(read_extract(spark, data_dir), run_folder(spark, "warehouse"), "resolve", RUN_DATE)
     merged = merge_feed(star, R.feed_images(read_feed(spark, data_dir)), run_folder(spark, "warehouse-merged"), RUN_DATE)
     return merged.fact
+
+
+def street_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of every street's name, stored from the street register."""
+    return apply_register(read_table(spark, data_dir, "street_register"), run_folder(spark, "street-history"))
