@@ -1,7 +1,7 @@
 """Streaming a folder of CSV drops: each file is ingested exactly once, across restarts.
 
 The file stream source records every file it has handed to a micro-batch in its checkpoint, so
-after a stop the query resumes with the files it has not seen. Each micro-batch tokenizes its
+after a stop the query resumes with the files it has not seen. Each micro-batch reads its
 files, appends the records of accepted files to the raw table and lists rejected files in a
 quarantine table, both in folders named after the batch id, so a replayed batch replaces its own
 output instead of adding it twice.
@@ -13,33 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.schema import USED_COLUMNS
+from starforge.session import remove_run_folder, run_folder, stage
 from starforge.sources import csv_files as CF
 from starforge.streaming.feed import StreamPaths, _run
 
 
-def _file_rows(stream: DataFrame) -> DataFrame:
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]*)/[^/]*$", 1)
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return stream.select(decoded.alias("file_name"), F.col("value").alias("file_text"))
-
-
 def ingest_folder(
     spark: SparkSession, folder: str, paths: StreamPaths, quarantine: str, files_per_trigger: int = 32
 ) -> None:
     """Ingest every CSV file under ``folder`` not yet recorded in the checkpoint."""
-    stream = _file_rows(
+    stream = CF.text_lines(
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
-        .text(folder, wholetext=True)
+        .text(folder, lineSep="\n")
     )
 
-    def write(files: DataFrame, batch_id: int) -> None:
-        CF.file_records(files).drop("cells", "header_cells").write.mode("overwrite").parquet(
-            f"{paths.output}/batch_id={batch_id}"
-        )
-        CF.header_audit(files).where(~F.col("accepted")).select("file_name", "missing_columns").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch_id={batch_id}")
+    def write(lines: DataFrame, batch_id: int) -> None:
+        scratch = run_folder(spark, "csv-batch")
+        cells = stage(CF.file_cells(lines), f"{scratch}/cells")
+        CF.file_records(cells).write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+        rejected = CF.header_audit(cells, lines).where(~F.col("accepted")).select("file_name", "missing_columns")
+        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        remove_run_folder(spark, scratch)
 
     q = (
         stream.writeStream.option("checkpointLocation", paths.checkpoint)

@@ -6,11 +6,13 @@ import csv
 import io
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from starforge.plans import csv_jobs as CJ
-from starforge.plans.csv_jobs import extract_from_records
 from starforge.plans.export import CSV_READ_OPTIONS, csv_round_trip
 from starforge.schema import USED_COLUMNS
+from starforge.sources import csv_files as CF
+from starforge.sources.csv_files import extract_from_records
 
 
 def _expected_records(data_root):
@@ -95,3 +97,28 @@ def test_single_csv_file_drives_the_refresh(spark, tmp_path):
     bad.write_text("collision_id,crash_date\n1,2021-01-01\n", encoding="utf-8")
     with pytest.raises(MissingColumnError, match="crash_time"):
         read_csv_extract(spark, str(bad))
+
+
+def test_records_cross_splits_of_a_file(spark, tmp_path):
+    # Made-up cells: line breaks, blank lines, doubled quotes, bare carriage returns, one very long cell.
+    rows = [["a", "b", "c"]]
+    for i in range(1500):
+        rows.append([str(i), 'x\n\ny, "q"' * (i % 3), "line\rreturn" if i % 5 == 0 else ""])
+    rows.append(["long", "z" * 200_000, '"'])
+    text = "\ufeff" + "".join(
+        ",".join('"' + c.replace('"', '""') + '"' if any(x in c for x in ',"\n') else c for c in r) + ("\r\n" if i % 2 else "\n\n")
+        for i, r in enumerate(rows)
+    )
+    (tmp_path / "made_up.csv").write_text(text, encoding="utf-8", newline="")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "1000")
+        lines = CF.text_lines(spark.read.text(str(tmp_path), lineSep="\n"), F.lit("f"))
+        assert lines.select("split").distinct().count() > 10
+        got = CF.file_cells(lines).orderBy("record_no").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r.record_no for r in got] == list(range(len(rows)))
+    assert [r.cells for r in got] == rows
