@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starforge.operators.lookup import fits_broadcast
 from starforge.plans.star import Star
+from starforge.schema import MEASURES
 from starforge.session import run_folder
 
 EXPORT_COLUMNS = [
@@ -86,6 +87,35 @@ def star_casualty_join(star: Star) -> DataFrame:
     )
 
 
+def flat_crashes(star: Star) -> DataFrame:
+    """Every fact row with the values its eight keys stand for."""
+    rows = star.fact
+    members = [
+        ("dim_date", "date_key", "date_key", {"calendar_date": "calendar_date", "weekday": "weekday"}),
+        ("dim_time", "time_key", "time_key", {"clock_time": "clock_time"}),
+        ("dim_location", "location_key", "location_key", {"borough": "borough", "zip_code": "zip_code"}),
+        ("dim_street", "street_key", "on_street_key", {"street_name": "on_street_name"}),
+        ("dim_street", "street_key", "cross_street_key", {"street_name": "cross_street_name"}),
+        ("dim_street", "street_key", "off_street_key", {"street_name": "off_street_name"}),
+        ("dim_vehicle_type", "vehicle_type_key", "vehicle_type_key", {"vehicle_type": "vehicle_type"}),
+        ("dim_contributing_factor", "factor_key", "factor_key", {"factor_name": "factor_name"}),
+    ]
+    for table, key, fact_key, values in members:
+        member = star[table].select(F.col(key).alias(fact_key), *[F.col(c).alias(name) for c, name in values.items()])
+        rows = rows.join(_maybe_broadcast(member), fact_key, "left")
+    values = [name for *_, names in members for name in names.values()]
+    return rows.select("collision_key", "collision_id", *values, *MEASURES, "latitude", "longitude")
+
+
+def flat_export(star: Star, path: str) -> ExportResult:
+    """Write all of ``flat_crashes`` as headered CSV files under ``path``; nothing if there are no facts."""
+    if star.fact.isEmpty():
+        return ExportResult(None, 0)
+    rows = flat_crashes(star)
+    written = csv_round_trip(rows, path, rows.schema)
+    return ExportResult(written, written.count())
+
+
 def lowest_keys(fact: DataFrame, n: int) -> DataFrame:
     """The ``n`` fact rows with the lowest ``collision_key``: each task sends its first ``n`` at most."""
     return fact.orderBy("collision_key").limit(n)

@@ -21,6 +21,24 @@ def test_exports_of_a_stored_warehouse(spark, data_root, tmp_path):
     assert len(head) == 5 and {str(r) for r in head} <= {str(r) for r in fresh}
 
 
+def test_flat_export_of_a_stored_warehouse(spark, data_root, tmp_path):
+    star = refresh_star(read_extract(spark, f"{data_root}/sf0.001"), f"{tmp_path}/warehouse")
+    result = export_jobs.stored_flat_export(spark, f"{tmp_path}/warehouse")
+    got = {r.collision_key: r for r in result.rows.collect()}
+    tables = {name: [r.asDict() for r in df.collect()] for name, df in star.tables.items()}
+    streets = {r["street_key"]: r["street_name"] for r in tables["dim_street"]}
+    places = {r["location_key"]: (r["borough"], r["zip_code"]) for r in tables["dim_location"]}
+    times = {r["time_key"]: r["clock_time"] for r in tables["dim_time"]}
+    assert result.rows_written == len(got) == len(tables["fact_collision"])
+    for fact in tables["fact_collision"]:
+        row = got[fact["collision_key"]]
+        assert [row.on_street_name, row.cross_street_name, row.off_street_name] == [
+            streets[fact[k]] for k in ("on_street_key", "cross_street_key", "off_street_key")
+        ]
+        assert (row.borough, row.zip_code) == places[fact["location_key"]] and row.clock_time == times[fact["time_key"]]
+        assert row.number_of_persons_injured == fact["number_of_persons_injured"] and row.latitude == fact["latitude"]
+
+
 def test_fatality_model_ranks_fatal_crashes_higher(spark, data_root):
     got = model_jobs.fatality_risk_model(spark, f"{data_root}/sf0.1").select("label", "fatal_probability").toPandas()
     ranks, fatal = got["fatal_probability"].rank(), got["label"]
