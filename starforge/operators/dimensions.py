@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.temporal import clock_time, weekday_name
-from starforge.operators.keys import Span, sequence_keys
+from starforge.operators.keys import ROLE_STRIDE, sequence_keys
 from starforge.schema import STREET_ROLES, UNKNOWN
 
 MODES = ("resolve", "append")
@@ -39,19 +39,14 @@ def unknown_member(spark, name_col: str, key_col: str) -> DataFrame:
     )
 
 
-def line_span(clean: DataFrame, span: Span | None) -> Span:
-    """The line-number span of ``clean`` (measured when not given)."""
-    return span or Span.of(clean, "line_no")
-
-
-def dim_date(clean: DataFrame, span: Span | None = None) -> DataFrame:
+def dim_date(clean: DataFrame) -> DataFrame:
     """Observed calendar dates (a null date is one member), keyed 1.. by first appearance."""
     members = first_seen_members(
         clean.select("line_no", F.col("crash_ts").cast("date").alias("calendar_date")),
         ["calendar_date"],
     )
     d = F.col("calendar_date")
-    return sequence_keys(members, "date_key", "_first", span=line_span(clean, span)).select(
+    return sequence_keys(members, "date_key", "_first").select(
         d,
         F.year(d).cast("long").alias("year"),
         F.month(d).cast("long").alias("month"),
@@ -61,7 +56,7 @@ def dim_date(clean: DataFrame, span: Span | None = None) -> DataFrame:
     )
 
 
-def dim_time(clean: DataFrame, span: Span | None = None) -> DataFrame:
+def dim_time(clean: DataFrame) -> DataFrame:
     """Observed times of day (a null time is one member), keyed 0.. by first appearance."""
     ts = F.col("crash_ts")
     members = first_seen_members(
@@ -73,64 +68,52 @@ def dim_time(clean: DataFrame, span: Span | None = None) -> DataFrame:
         ),
         ["clock_time", "hour", "minute"],
     )
-    return sequence_keys(members, "time_key", "_first", start=0, span=line_span(clean, span)).select(
+    return sequence_keys(members, "time_key", "_first", start=0).select(
         "clock_time", "hour", "minute", "time_key"
     )
 
 
-def dim_location(clean: DataFrame, span: Span | None = None) -> DataFrame:
+def dim_location(clean: DataFrame) -> DataFrame:
     """Distinct (borough, ZIP) pairs, null parts kept as members, keyed 1.. by first appearance."""
     members = first_seen_members(clean, ["borough", "zip_code"])
-    return sequence_keys(members, "location_key", "_first", span=line_span(clean, span)).select(
+    return sequence_keys(members, "location_key", "_first").select(
         "borough", "zip_code", "location_key"
     )
 
 
 def _named_dimension(
-    members: DataFrame, name_col: str, key_col: str, mode: str, span: Span, position: str = "_first"
+    members: DataFrame, name_col: str, key_col: str, mode: str, position: str = "_first"
 ) -> DataFrame:
     _check_mode(mode)
     if mode == "resolve":
         members = members.where(F.col(name_col) != F.lit(UNKNOWN))
-    keyed = sequence_keys(members, key_col, position, span=span).select(name_col, key_col)
+    keyed = sequence_keys(members, key_col, position).select(name_col, key_col)
     return unknown_member(members.sparkSession, name_col, key_col).unionByName(keyed)
 
 
-def dim_street(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> DataFrame:
+def dim_street(clean: DataFrame, mode: str = "resolve") -> DataFrame:
     """One street dimension for the on, off and cross roles.
 
     Names are numbered by first appearance in the stacked sequence: every on-street name in line
     order, then every off-street name, then every cross-street name. One ``posexplode`` keeps the
     stack in a single scan; the role index orders the stack.
     """
-    stacked = clean.select(
-        "line_no",
-        F.posexplode(F.array(*[F.col(c) for c in STREET_ROLES])).alias("_role", "street_name"),
-    ).where(F.col("street_name").isNotNull())
-    firsts = stacked.groupBy("street_name").agg(F.min(F.struct("_role", "line_no")).alias("_f"))
-    lines = line_span(clean, span)
-    stride = lines.hi - lines.lo + 1
-    members = firsts.select(
-        "street_name",
-        (F.col("_f._role").cast("long") * F.lit(stride) + (F.col("_f.line_no") - F.lit(lines.lo))).alias("_first"),
-    )
-    stacked_span = Span(0, 3 * stride - 1, 3 * lines.n)
-    return _named_dimension(members, "street_name", "street_key", mode, stacked_span)
+    return _named_dimension(street_members(clean), "street_name", "street_key", mode)
 
 
-def dim_vehicle_type(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> DataFrame:
+def dim_vehicle_type(clean: DataFrame, mode: str = "resolve") -> DataFrame:
     """Distinct first-vehicle types plus the key-0 ``UNKNOWN`` member."""
     members = first_seen_members(clean.where(F.col("vehicle_type").isNotNull()), ["vehicle_type"])
-    return _named_dimension(members, "vehicle_type", "vehicle_type_key", mode, line_span(clean, span))
+    return _named_dimension(members, "vehicle_type", "vehicle_type_key", mode)
 
 
-def dim_contributing_factor(clean: DataFrame, mode: str = "resolve", span: Span | None = None) -> DataFrame:
+def dim_contributing_factor(clean: DataFrame, mode: str = "resolve") -> DataFrame:
     """Distinct first-vehicle contributing factors plus the key-0 ``UNKNOWN`` member."""
     members = first_seen_members(
         clean.where(F.col("factor_name").isNotNull()).select("line_no", "factor_name"),
         ["factor_name"],
     )
-    return _named_dimension(members, "factor_name", "factor_key", mode, line_span(clean, span))
+    return _named_dimension(members, "factor_name", "factor_key", mode)
 
 
 # Member columns of the five dimensions that take one value per line, and their grouping sets.
@@ -173,20 +156,18 @@ def line_members(clean: DataFrame) -> DataFrame:
     )
 
 
-def street_members(clean: DataFrame, span: Span) -> DataFrame:
+def street_members(clean: DataFrame) -> DataFrame:
     """First appearance of every street name in the stacked on, off, cross sequence."""
     stacked = clean.select(
         "line_no",
         F.posexplode(F.array(*[F.col(c) for c in STREET_ROLES])).alias("_role", "street_name"),
     ).where(F.col("street_name").isNotNull())
-    stride = span.hi - span.lo + 1
-    return stacked.groupBy("street_name").agg(
-        F.min(F.col("_role").cast("long") * F.lit(stride) + (F.col("line_no") - F.lit(span.lo))).alias("_first")
-    )
+    position = F.col("_role").cast("long") * F.lit(ROLE_STRIDE) + F.col("line_no")
+    return stacked.groupBy("street_name").agg(F.min(position).alias("_first"))
 
 
 def dimensions_from_members(
-    lines: DataFrame, streets: DataFrame, mode: str, span: Span
+    lines: DataFrame, streets: DataFrame, mode: str
 ) -> dict[str, DataFrame]:
     """The six dimensions from precomputed members (``line_members``, ``street_members``)."""
 
@@ -194,7 +175,7 @@ def dimensions_from_members(
         return lines.where(F.col("_set") == _set_id(MEMBER_SETS[name])).select(*MEMBER_SETS[name], "_first")
 
     d = F.col("calendar_date")
-    dates = sequence_keys(members("dim_date"), "date_key", "_first", span=span).select(
+    dates = sequence_keys(members("dim_date"), "date_key", "_first").select(
         d,
         F.year(d).cast("long").alias("year"),
         F.month(d).cast("long").alias("month"),
@@ -202,20 +183,19 @@ def dimensions_from_members(
         weekday_name(d).alias("weekday"),
         "date_key",
     )
-    times = sequence_keys(members("dim_time"), "time_key", "_first", start=0, span=span).select(
+    times = sequence_keys(members("dim_time"), "time_key", "_first", start=0).select(
         "clock_time", "hour", "minute", "time_key"
     )
-    places = sequence_keys(members("dim_location"), "location_key", "_first", span=span).select(
+    places = sequence_keys(members("dim_location"), "location_key", "_first").select(
         "borough", "zip_code", "location_key"
     )
     vehicles = members("dim_vehicle_type").where(F.col("vehicle_type").isNotNull())
     factors = members("dim_contributing_factor").where(F.col("factor_name").isNotNull())
-    stride = span.hi - span.lo + 1
     return {
         "dim_date": dates,
         "dim_time": times,
         "dim_location": places,
-        "dim_street": _named_dimension(streets, "street_name", "street_key", mode, Span(0, 3 * stride - 1, 3 * span.n)),
-        "dim_vehicle_type": _named_dimension(vehicles, "vehicle_type", "vehicle_type_key", mode, span),
-        "dim_contributing_factor": _named_dimension(factors, "factor_name", "factor_key", mode, span),
+        "dim_street": _named_dimension(streets, "street_name", "street_key", mode),
+        "dim_vehicle_type": _named_dimension(vehicles, "vehicle_type", "vehicle_type_key", mode),
+        "dim_contributing_factor": _named_dimension(factors, "factor_name", "factor_key", mode),
     }

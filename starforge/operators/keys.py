@@ -1,45 +1,21 @@
 """Gap-free surrogate keys in a given order, computed without a single-task window.
 
 A global ``row_number()`` over an unpartitioned window moves every row into one task. Instead,
-rows are split into buckets of consecutive order positions; each bucket is numbered by a window
-partitioned on the bucket, and the running total of the (few) bucket sizes is added as an offset.
-The result equals a global ``row_number`` over the same order.
+rows are dealt to buckets of consecutive positions; each bucket is numbered by a window partitioned
+on the bucket, and the running total of the bucket sizes is added as an offset. The result equals a
+global ``row_number`` over the same order.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import run_folder
-
-# Target number of rows per numbering bucket (one window partition).
-ROWS_PER_BUCKET = 1 << 20
-
-# Positions spread over more than this many times the row count count as sparse.
-SPARSE_FACTOR = 8
-
+# A bucket covers 2 ** BUCKET_BITS positions.
+BUCKET_BITS = 16
 
-@dataclass(frozen=True)
-class Span:
-    """Smallest and largest position and the row count of a table (``n`` = 0 when empty)."""
-
-    lo: int
-    hi: int
-    n: int
-
-    @staticmethod
-    def of(df: DataFrame, position: str) -> "Span":
-        """Measure ``position`` over ``df`` with one aggregation; three numbers reach the driver."""
-        row = df.agg(
-            F.min(position).alias("lo"), F.max(position).alias("hi"), F.count(F.lit(1)).alias("n")
-        ).first()
-        if row is None or row["n"] == 0 or row["lo"] is None:
-            return Span(0, 0, 0)
-        return Span(int(row["lo"]), int(row["hi"]), int(row["n"]))
+# Places a whole sequence of positions behind another one: role 0 first, then role 1, and so on.
+ROLE_STRIDE = 1 << 60
 
 
 def sequence_keys(
@@ -48,56 +24,37 @@ def sequence_keys(
     position: str,
     order: list[Column | str] | None = None,
     start: int = 1,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    span: Span | None = None,
+    bucket_bits: int = BUCKET_BITS,
+    copies: Column | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``.
 
     ``position`` is a long column that rises with the order (the first sort key, e.g. a line
-    number); ``order`` is the full sort order (defaults to ``position``) and must be total.
-    Buckets are ranges of ``position``, so each holds only consecutive rows. ``span`` bounds the
-    positions (it may be wider than the data); when omitted it is measured with one aggregation.
-    """
-    order = order or [position]
-    span = span or Span.of(df, position)
-    if span.n == 0:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    lo, hi, n = span.lo, span.hi, span.n
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets > 1 and (hi - lo + 1) > SPARSE_FACTOR * n:
-        # Sparse positions would make equal-width buckets uneven: sort globally instead.
-        folder = run_folder(df.sparkSession, "sequence")
-        ranked = ordered_positions(df, order, f"{folder}/ordered", name="_seq")
-        return ranked.withColumn(name, (F.col("_seq") + F.lit(start)).cast("long")).drop("_seq")
-    if buckets == 1:
-        # At most ``rows_per_bucket`` rows: one bucket, so its offset is zero and the numbering
-        # is a single window over that bounded set -- no bucket counts needed.
-        single = Window.partitionBy(F.lit(0)).orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(single) + F.lit(start - 1)).cast("long"))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.floor((F.col(position) - F.lit(lo)) / F.lit(width)).cast("long")
+    number); ``order`` is the full sort order (defaults to ``position``) and must be total. With unique
+    positions no bucket holds more than ``2 ** bucket_bits`` rows, however sparse they are. With
+    ``copies`` a row takes that many numbers and ``name`` is the first of them.
 
-    tagged = df.withColumn("_bucket", bucket)
-    # One row per non-empty bucket: at most ``buckets`` rows, so broadcasting it is bounded.
+    Only one row per bucket meets in one task, for the running total. The join to these totals uses
+    the partitioning of the numbering, so the rows are shuffled once.
+    """
+    tagged = df.withColumn("_bucket", F.shiftright(F.col(position).cast("long"), bucket_bits))
+    taken = F.lit(1) if copies is None else copies
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_bucket")
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_size").over(
-                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_bucket", "_offset")
+        .agg(F.sum(taken).alias("_size"))
+        .select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     )
-    within = Window.partitionBy("_bucket").orderBy(*order)
+    within = Window.partitionBy("_bucket").orderBy(*(order or [position]))
+    if copies is None:
+        rank = F.row_number().over(within) - 1
+    else:
+        rank = F.coalesce(F.sum(copies).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.row_number().over(within) + F.col("_offset") + F.lit(start - 1)).cast("long"))
-        .drop("_bucket", "_offset")
+        tagged.withColumn("_rank", rank)
+        .join(offsets, "_bucket")
+        .withColumn(name, (F.col("_rank") + F.col("_offset") + F.lit(start)).cast("long"))
+        .drop("_bucket", "_rank", "_offset")
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.temporal import clock_time, weekday_name
 from starforge.operators.fact import fact_collision
-from starforge.operators.keys import Span, sequence_keys
+from starforge.operators.keys import ROLE_STRIDE, sequence_keys
 from starforge.operators.revisions import latest_feed_images
 from starforge.plans.star import Star
 from starforge.schema import CLEAN_COLUMNS, DIMENSION_TABLES, STAR_TABLES, STREET_ROLES, UNKNOWN
@@ -29,12 +29,12 @@ def _max_key(dim: DataFrame, key: str) -> int:
     return int(v) if v is not None else 0
 
 
-def _extend(existing: DataFrame, members: DataFrame, natural: list[str], key: str, span: Span) -> DataFrame:
+def _extend(existing: DataFrame, members: DataFrame, natural: list[str], key: str) -> DataFrame:
     """Append members not yet in ``existing`` (null equal to null), keyed after its largest key."""
     cond = reduce(lambda a, b: a & b, [members[c].eqNullSafe(existing[c]) for c in natural])
     fresh = members.join(existing.select(*natural), cond, "left_anti")
     start = _max_key(existing, key) + 1
-    keyed = sequence_keys(fresh, key, "_first", start=start, span=span)
+    keyed = sequence_keys(fresh, key, "_first", start=start)
     return existing.unionByName(keyed.select(*existing.columns))
 
 
@@ -45,7 +45,6 @@ def merge_feed(star: Star, images: DataFrame, target: str, run_date: dt.date | N
         F.col("update_seq").alias("line_no"), *[c for c in CLEAN_COLUMNS if c != "line_no"]
     )
     rows = stage(rows, f"{target}/_staging/revised")
-    span = Span.of(rows, "line_no")
     ts = F.col("crash_ts")
 
     def firsts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -69,30 +68,28 @@ def merge_feed(star: Star, images: DataFrame, target: str, run_date: dt.date | N
         ["clock_time", "hour", "minute"],
     )
     places = firsts(rows, ["borough", "zip_code"])
-    stride = span.hi - span.lo + 1
     stacked = rows.select("line_no", F.posexplode(F.array(*[F.col(c) for c in STREET_ROLES])).alias("_r", "street_name"))
     streets = (
         stacked.where(F.col("street_name").isNotNull() & (F.col("street_name") != UNKNOWN))
         .groupBy("street_name")
-        .agg(F.min(F.col("_r") * F.lit(stride) + (F.col("line_no") - F.lit(span.lo))).alias("_first"))
+        .agg(F.min(F.col("_r").cast("long") * F.lit(ROLE_STRIDE) + F.col("line_no")).alias("_first"))
     )
     vehicles = firsts(rows.where(F.col("vehicle_type").isNotNull() & (F.col("vehicle_type") != UNKNOWN)), ["vehicle_type"])
     factors = firsts(
         rows.where(F.col("factor_name").isNotNull() & (F.col("factor_name") != UNKNOWN)).select("line_no", "factor_name"),
         ["factor_name"],
     )
-    street_span = Span(0, 3 * stride - 1, 3 * max(span.n, 1))
     merged_dims = {
-        "dim_date": _extend(star["dim_date"], dates, ["calendar_date"], "date_key", span),
-        "dim_time": _extend(star["dim_time"], times, ["clock_time"], "time_key", span),
-        "dim_location": _extend(star["dim_location"], places, ["borough", "zip_code"], "location_key", span),
-        "dim_street": _extend(star["dim_street"], streets, ["street_name"], "street_key", street_span),
-        "dim_vehicle_type": _extend(star["dim_vehicle_type"], vehicles, ["vehicle_type"], "vehicle_type_key", span),
-        "dim_contributing_factor": _extend(star["dim_contributing_factor"], factors, ["factor_name"], "factor_key", span),
+        "dim_date": _extend(star["dim_date"], dates, ["calendar_date"], "date_key"),
+        "dim_time": _extend(star["dim_time"], times, ["clock_time"], "time_key"),
+        "dim_location": _extend(star["dim_location"], places, ["borough", "zip_code"], "location_key"),
+        "dim_street": _extend(star["dim_street"], streets, ["street_name"], "street_key"),
+        "dim_vehicle_type": _extend(star["dim_vehicle_type"], vehicles, ["vehicle_type"], "vehicle_type_key"),
+        "dim_contributing_factor": _extend(star["dim_contributing_factor"], factors, ["factor_name"], "factor_key"),
     }
     written = {n: stage(merged_dims[n], f"{target}/{n}") for n in DIMENSION_TABLES}
     offset = _max_key(star.fact, "collision_key")
-    new_facts = fact_collision(rows, written, "resolve", run_date, span).withColumn(
+    new_facts = fact_collision(rows, written, "resolve", run_date).withColumn(
         "collision_key", F.col("collision_key") + F.lit(offset)
     )
     kept = star.fact.join(latest.select("collision_id"), "collision_id", "left_anti").select(*star.fact.columns)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators import dimensions as D
 from starforge.operators.cleaning import clean_collisions
 from starforge.operators.fact import fact_collision
-from starforge.operators.keys import Span
 from starforge.schema import DIMENSION_TABLES, STAR_TABLES
 from starforge.session import remove_run_folder, run_concurrently, run_folder, stage
 
@@ -41,18 +40,17 @@ class Star:
 
 
 def build_dimensions(
-    clean: DataFrame, mode: str = "resolve", span: Span | None = None, staging: str | None = None
+    clean: DataFrame, mode: str = "resolve", staging: str | None = None
 ) -> dict[str, DataFrame]:
-    """The six dimensions of a clean table (``span``: its line-number span, if known).
+    """The six dimensions of a clean table.
 
     Members are collected in two passes over ``clean`` (one grouping-sets aggregation for the
     five one-value-per-line dimensions, one for the stacked street roles). With ``staging`` the
     small member tables are written there once, so numbering the six dimensions reads them
     instead of rescanning the clean table.
     """
-    span = span or Span.of(clean, "line_no")
     lines = D.line_members(clean)
-    streets = D.street_members(clean, span)
+    streets = D.street_members(clean)
     if staging:
         staged = run_concurrently(
             {
@@ -61,21 +59,19 @@ def build_dimensions(
             }
         )
         lines, streets = staged["lines"], staged["streets"]
-    return D.dimensions_from_members(lines, streets, mode, span)
+    return D.dimensions_from_members(lines, streets, mode)
 
 
 def build_star(clean: DataFrame, mode: str = "resolve", run_date: dt.date | None = None) -> Star:
     """The seven tables over ``clean`` without writing them (stage ``clean`` first if reused)."""
-    span = Span.of(clean, "line_no")
-    dims = build_dimensions(clean, mode, span)
-    return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date, span)})
+    dims = build_dimensions(clean, mode)
+    return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date)})
 
 
 def build_star_staged(clean: DataFrame, folder: str, mode: str = "resolve", run_date: dt.date | None = None) -> Star:
     """Like ``build_star``, but the dimension members are written once under ``folder``."""
-    span = Span.of(clean, "line_no")
-    dims = build_dimensions(clean, mode, span, staging=folder)
-    return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date, span)})
+    dims = build_dimensions(clean, mode, staging=folder)
+    return Star({**dims, "fact_collision": fact_collision(clean, dims, mode, run_date)})
 
 
 def stage_clean(raw: DataFrame, folder: str) -> DataFrame:
@@ -100,11 +96,10 @@ def refresh_star(
     own_staging = None if staging else run_folder(spark, "refresh-staging")
     staging = staging or own_staging
     clean = stage_clean(raw, staging)
-    span = Span.of(clean, "line_no")
-    dims = build_dimensions(clean, mode, span, staging=f"{staging}/_members")
+    dims = build_dimensions(clean, mode, staging=f"{staging}/_members")
     # The six dimension writes are independent; they run side by side, the fact strictly after.
     written = run_concurrently({name: (lambda n=name, df=df: stage(df, f"{target}/{n}")) for name, df in dims.items()})
-    fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date, span)
+    fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date)
     written["fact_collision"] = stage(fact, f"{target}/fact_collision")
     if own_staging:
         remove_run_folder(spark, own_staging)
