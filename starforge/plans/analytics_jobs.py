@@ -6,10 +6,13 @@ Each job takes ``(spark, data_dir)``, cleans the extract found there and returns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.operators import analytics as A
 from starforge.operators import quality as Q
+from starforge.operators.secondary import secondary_crashes
 from starforge.plans.jobs import clean_table, raw_extract
+from starforge.session import run_folder, stage
 
 
 def casualties_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +153,11 @@ def casualty_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinate_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean crashes with a missing, zero or out-of-range position."""
     return A.coordinate_quality_flags(clean_table(spark, data_dir))
+
+
+def secondary_crash_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crash that followed another one within two hours and a kilometre, with that crash."""
+    crashes = A.crash_dedup_latest_by_id(clean_table(spark, data_dir))
+    crashes = crashes.where(F.col("crash_ts").isNotNull() & A.usable_position())
+    columns = crashes.select("collision_id", "crash_ts", "latitude", "longitude")
+    return secondary_crashes(stage(columns, f"{run_folder(spark, 'secondary')}/crashes"))

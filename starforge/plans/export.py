@@ -8,8 +8,10 @@ shuffled. A row-limited export is an ordered limit, which Spark runs as a per-ta
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,7 +227,7 @@ def star_integrity_check(star: Star) -> DataFrame:
 
     The unknown member is key 0 for the name dimensions and, for date, time and location, the
     member whose attributes are all null (time key 0 is a real time). Each dimension is reduced
-    to one flag row per key before it meets the fact, so the joins are broadcast-sized.
+    to one flag row per key, and the fact meets all of them in a single pass.
     """
     checks = [
         ("vehicle_type_key", "dim_vehicle_type", "vehicle_type_key", None),
@@ -237,39 +239,32 @@ def star_integrity_check(star: Star) -> DataFrame:
         ("cross_street_key", "dim_street", "street_key", None),
         ("off_street_key", "dim_street", "street_key", None),
     ]
-    spark = star.fact.sparkSession
-    rows = []
+    joined, duplicates = star.fact.select(*[c[0] for c in checks]), []
     for fk, table, key, attrs in checks:
-        dim = star[table]
-        if attrs is None:
-            unknown = F.col(key) == 0
-        else:
-            unknown = F.lit(True)
-            for a in attrs:
-                unknown = unknown & F.col(a).isNull()
-        flags = dim.groupBy(F.col(key).alias("_k")).agg(
-            F.max(unknown).alias("_unknown"), F.count(F.lit(1)).alias("_copies")
-        )
-        duplicates = flags.where(F.col("_copies") > 1).count()
-        joined = star.fact.select(F.col(fk).alias("_fk")).join(
-            _maybe_broadcast(flags.select("_k", "_unknown")), F.col("_fk") == F.col("_k"), "left"
+        unknown = F.col(key) == 0 if attrs is None else reduce(and_, [F.col(a).isNull() for a in attrs])
+        flags = star[table].groupBy(F.col(key).alias(f"_k_{fk}")).agg(
+            F.max(unknown).alias(f"_unknown_{fk}"), F.count(F.lit(1)).alias("_copies")
         )
-        present = F.col("_fk").isNotNull()
-        rows.append(
-            joined.agg(
-                F.sum(F.when(~present, 1).otherwise(0)).alias("null_keys"),
-                F.sum(F.when(present & F.col("_k").isNull(), 1).otherwise(0)).alias("orphan_keys"),
-                F.sum(F.when(present & F.coalesce(F.col("_unknown"), F.lit(False)), 1).otherwise(0)).alias("unknown_rows"),
-            ).select(
-                F.lit(fk).alias("fk_column"),
-                *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["null_keys", "orphan_keys", "unknown_rows"]],
-                F.lit(duplicates).cast("long").alias("duplicate_members"),
-            )
+        repeated = F.coalesce(F.sum((F.col("_copies") > 1).cast("long")), F.lit(0))
+        duplicates.append(flags.agg(repeated.alias("duplicate_members")).withColumn("fk_column", F.lit(fk)))
+        joined = joined.join(_maybe_broadcast(flags.drop("_copies")), F.col(fk) == F.col(f"_k_{fk}"), "left")
+
+    def rows_where(condition: Column) -> Column:
+        return F.count(F.when(condition, 1))
+
+    counts = [
+        F.struct(
+            F.lit(fk).alias("fk_column"),
+            rows_where(F.col(fk).isNull()).alias("null_keys"),
+            rows_where(F.col(fk).isNotNull() & F.col(f"_k_{fk}").isNull()).alias("orphan_keys"),
+            rows_where(F.col(f"_unknown_{fk}")).alias("unknown_rows"),
         )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        for fk, *_ in checks
+    ]
+    found = joined.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))
+    return found.join(reduce(DataFrame.unionByName, duplicates), "fk_column").select(
+        "fk_column", "null_keys", "orphan_keys", "unknown_rows", "duplicate_members"
+    )
 
 
 def write_fact_by_year(star: Star, path: str) -> DataFrame:

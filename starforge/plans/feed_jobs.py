@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators import revisions as R
@@ -58,6 +59,22 @@ def crash_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(merged, f"{run_folder(spark, 'crash-current')}/current")
 
 
+def casualty_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed changes the crash and casualty figures of each district and year."""
+    extract = stage(R.extract_images(read_extract(spark, data_dir)), f"{run_folder(spark, 'restatement')}/extract")
+    images = R.feed_images(read_feed(spark, data_dir))
+    return R.restatement(R.upsert_latest(extract, images.where(F.lit(False))), R.upsert_latest(extract, images))
+
+
+def crash_withdrawals_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged crash table without crashes reported in error, written beside the unusable notices."""
+    notices = read_table(spark, data_dir, "crash_withdrawals")
+    merged = R.merged_crashes(R.extract_images(read_extract(spark, data_dir)), R.feed_images(read_feed(spark, data_dir)))
+    folder = run_folder(spark, "crash-withdrawals")
+    stage(R.rejected_notices(notices), f"{folder}/rejects")
+    return stage(R.without_withdrawn(merged, notices), f"{folder}/current").drop("delivered_at")
+
+
 def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the star from the extract, then merge the feed into it without a rebuild."""
     from starforge.plans.jobs import RUN_DATE

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators import cleaning as C
 from starforge.operators import dimensions as D
 from starforge.plans.star import Star, build_star_staged, refresh_star, stage_clean
+from starforge.plans.vehicles import named_vehicles, store_vehicle_fact
 from starforge.schema import RAW_TEXT_COLUMNS
 from starforge.session import run_folder
 from starforge.sources.tables import read_extract, read_table, require_columns, spread
@@ -171,3 +172,8 @@ def star_schema_refresh_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh in append mode (null keys, UNKNOWN matching two members); returns the fact."""
     target = run_folder(spark, "warehouse-append")
     return refresh_star(read_extract(spark, data_dir), target, "append", RUN_DATE).fact
+
+
+def crash_vehicle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the vehicle-level fact and return it with its type and factor names."""
+    return named_vehicles(store_vehicle_fact(raw_extract(spark, data_dir), run_folder(spark, "vehicles")))

@@ -29,7 +29,7 @@ def _max_key(dim: DataFrame, key: str) -> int:
     return int(v) if v is not None else 0
 
 
-def _extend(existing: DataFrame, members: DataFrame, natural: list[str], key: str) -> DataFrame:
+def extend_dimension(existing: DataFrame, members: DataFrame, natural: list[str], key: str) -> DataFrame:
     """Append members not yet in ``existing`` (null equal to null), keyed after its largest key."""
     cond = reduce(lambda a, b: a & b, [members[c].eqNullSafe(existing[c]) for c in natural])
     fresh = members.join(existing.select(*natural), cond, "left_anti")
@@ -80,12 +80,12 @@ def merge_feed(star: Star, images: DataFrame, target: str, run_date: dt.date | N
         ["factor_name"],
     )
     merged_dims = {
-        "dim_date": _extend(star["dim_date"], dates, ["calendar_date"], "date_key"),
-        "dim_time": _extend(star["dim_time"], times, ["clock_time"], "time_key"),
-        "dim_location": _extend(star["dim_location"], places, ["borough", "zip_code"], "location_key"),
-        "dim_street": _extend(star["dim_street"], streets, ["street_name"], "street_key"),
-        "dim_vehicle_type": _extend(star["dim_vehicle_type"], vehicles, ["vehicle_type"], "vehicle_type_key"),
-        "dim_contributing_factor": _extend(star["dim_contributing_factor"], factors, ["factor_name"], "factor_key"),
+        "dim_date": extend_dimension(star["dim_date"], dates, ["calendar_date"], "date_key"),
+        "dim_time": extend_dimension(star["dim_time"], times, ["clock_time"], "time_key"),
+        "dim_location": extend_dimension(star["dim_location"], places, ["borough", "zip_code"], "location_key"),
+        "dim_street": extend_dimension(star["dim_street"], streets, ["street_name"], "street_key"),
+        "dim_vehicle_type": extend_dimension(star["dim_vehicle_type"], vehicles, ["vehicle_type"], "vehicle_type_key"),
+        "dim_contributing_factor": extend_dimension(star["dim_contributing_factor"], factors, ["factor_name"], "factor_key"),
     }
     written = {n: stage(merged_dims[n], f"{target}/{n}") for n in DIMENSION_TABLES}
     offset = _max_key(star.fact, "collision_key")

@@ -728,3 +728,55 @@ STAR_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join(
         _integrity_part("off_street_key", DIM_STREET_SQL, "street_key", None),
     ]
 )
+
+# Crashes and casualties by district and year, without and with the revision feed.
+CASUALTY_RESTATEMENT_SQL = f"""WITH old AS (
+  WITH crash_updates AS (SELECT * FROM main.crash_updates WHERE FALSE) SELECT * FROM ({CRASH_REVISION_UPSERT_SQL})
+), sides AS (
+  SELECT *, 1 AS b, 0 AS a FROM old UNION ALL SELECT *, 0, 1 FROM ({CRASH_REVISION_UPSERT_SQL})
+)
+SELECT borough, year(crash_ts) AS year, sum(b)::BIGINT AS crashes_before, sum(a)::BIGINT AS crashes_after,
+  sum(b * number_of_persons_injured)::BIGINT AS persons_injured_before, sum(a * number_of_persons_injured)::BIGINT AS persons_injured_after,
+  sum(b * number_of_persons_killed)::BIGINT AS persons_killed_before, sum(a * number_of_persons_killed)::BIGINT AS persons_killed_after
+FROM sides GROUP BY ALL"""
+
+# Merged crashes but for those withdrawn at or after the delivery of their winning message.
+CRASH_WITHDRAWALS_APPLY_SQL = f"""WITH ids AS (
+  WITH crash_records AS (
+    SELECT r.* REPLACE (w.notice_seq AS line_no, w.collision_id AS collision_id)
+    FROM crash_withdrawals w CROSS JOIN (SELECT * FROM main.crash_records LIMIT 1) r)
+  SELECT * FROM ({COLLISION_ID_PARSE_SQL})
+), notices AS (
+  SELECT i.collision_id, w.delivered_at FROM ids i JOIN crash_withdrawals w ON i.line_no = w.notice_seq
+), messages AS (SELECT update_seq, any_value(delivered_at) AS delivered_at FROM crash_updates GROUP BY update_seq)
+SELECT m.* FROM ({CRASH_REVISION_UPSERT_SQL}) m LEFT JOIN messages u ON m.update_seq = u.update_seq
+WHERE NOT EXISTS (SELECT 1 FROM notices n WHERE n.collision_id = m.collision_id
+  AND (m.update_seq IS NULL OR n.delivered_at >= u.delivered_at))"""
+
+
+def _vehicle_sql(n: int) -> str:
+    kind = f"vehicle_type_code{n}" if n < 3 else f"vehicle_type_code_{n}"
+    moved = f"{kind} AS vehicle_type_code1, contributing_factor_vehicle_{n} AS contributing_factor_vehicle_1"
+    return f"""SELECT {n}::BIGINT AS vehicle_no, line_no, vehicle_type, factor_name FROM (
+  WITH crash_records AS (SELECT * REPLACE ({moved}) FROM main.crash_records) SELECT * FROM ({TEXT_STANDARDIZE_SQL}))"""
+
+
+# Type and factor of every vehicle of the clean crash lines.
+CRASH_VEHICLE_FACT_SQL = f"""WITH vehicles AS ({" UNION ALL ".join(_vehicle_sql(n) for n in range(1, 6))}),
+lines AS (SELECT line_no, collision_id, row_number() OVER (ORDER BY line_no) AS collision_key FROM ({CLEAN_COLLISIONS_SQL}))
+SELECT collision_key, vehicle_no, collision_id, COALESCE(vehicle_type, 'UNKNOWN') AS vehicle_type,
+  COALESCE(factor_name, 'UNKNOWN') AS factor_name
+FROM lines JOIN vehicles USING (line_no) WHERE vehicle_type IS NOT NULL OR factor_name IS NOT NULL"""
+
+# Each crash with the latest earlier one within two hours and a kilometre, by comparing all pairs.
+SECONDARY_CRASH_LINKS_SQL = f"""WITH crashes AS (
+  SELECT collision_id AS id, epoch(crash_ts)::BIGINT AS s, radians(latitude) AS lat, radians(longitude) AS lon
+  FROM ({CRASH_DEDUP_LATEST_BY_ID_SQL}) WHERE crash_ts IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), pairs AS (
+  SELECT b.id AS collision_id, a.id AS primary_collision_id, b.s - a.s AS seconds_between,
+    2 * 6371000 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS distance_m
+  FROM crashes a JOIN crashes b ON a.s BETWEEN b.s - 7200 AND b.s - 1
+)
+SELECT * FROM pairs WHERE distance_m <= 1000
+QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY seconds_between, distance_m, primary_collision_id) = 1"""
