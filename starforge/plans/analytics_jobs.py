@@ -97,7 +97,8 @@ def stratified_crash_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_streets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent on-streets, found with a bounded-memory frequent-items pass."""
-    return A.heavy_hitter_streets_approx(clean_table(spark, data_dir))
+    streets = clean_table(spark, data_dir).select("on_street_name")
+    return A.heavy_hitter_streets_approx(stage(streets, f"{run_folder(spark, 'heavy-hitters')}/streets"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
