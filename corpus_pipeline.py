@@ -16,12 +16,17 @@ from starforge.sources.tables import read_table
 
 # A document goes if no language makes up at least this share of it.
 LEAST_LANGUAGE_SHARE = 0.3
+# It also goes if the learned languages together explain less than this share of it. Texts in learned
+# languages reach 0.76 and more, random letters stay under 0.4. A close relative of a learned language
+# can still pass.
+LEAST_KNOWN_SHARE = 0.65
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are mostly in one of the languages the labelled ones are in."""
     model = language_mixture.learn_languages(docs)
-    found = language_mixture.detect_languages(docs, model)
+    known = language_mixture.known_texts(docs, model, LEAST_KNOWN_SHARE)
+    found = language_mixture.detect_languages(known, model)
     kept = (F.col("lang_pred") != language_mixture.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
     return found.where(kept).select(*docs.columns)
 

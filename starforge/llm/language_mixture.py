@@ -5,6 +5,10 @@ A text is taken as drawn from several of them in unknown proportions. Expectatio
 finds the proportions; a language stays in the set only if it raises the log-likelihood by more
 than its penalty of half the logarithm of the text's length.
 
+These proportions say which learned language fits best, not whether any does. For that a text can be
+explained once more with a background that gives every sequence the same likelihood: noise and
+languages never learned from fall to the background.
+
 Nulls and odd rows: a text that is null or has no letter is ``und`` with score 0; so are all texts
 if no row has a language to learn from; rows without a language aren't learned from but are
 predicted; repeated rows count as often as they occur; other columns are ignored; an empty table
@@ -77,6 +81,15 @@ class LanguageModel:
             chosen, shares, best = order[:k], wider, fit - k * penalty
         return sorted(((self.languages[i], float(min(1.0, s))) for i, s in zip(chosen, shares)), key=lambda x: (-x[1], x[0]))
 
+    def known_share(self, text: str | None) -> float:
+        """The share of the text that the learned languages explain better than the background does."""
+        if not text or not self.languages or not LETTER.search(text):
+            return 0.0
+        buckets, counts = gram_counts(text)
+        background = np.full((len(buckets), 1), 1 / GRAM_BUCKETS)
+        shares, _ = self.proportions(np.hstack([self.likelihood[buckets], background]), counts)
+        return float(shares[:-1].sum())
+
 
 def learn_languages(documents: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Count the sequences of every labelled text; a table of languages by buckets reaches the caller."""
@@ -119,6 +132,16 @@ def detect_languages(documents: DataFrame, model: LanguageModel, text: str = "te
     return documents.select(*kept).mapInArrow(detect, schema)
 
 
+def known_texts(documents: DataFrame, model: LanguageModel, least: float, text: str = "text") -> DataFrame:
+    """The documents of which the learned languages explain at least the share ``least``."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.known_share(words) >= least for words in batch.column(text).to_pylist()], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, chosen by a checksum of their id, that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
