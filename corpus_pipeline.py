@@ -32,10 +32,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    groups = parity_join.similarity_components(docs)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep one row of each group of near duplicates: the one with the smallest id, null ids last.
+
+    Ids may be null or repeated, so every row gets a key of its own, stored with it.
+    """
+    keyed = stage(docs.withColumn("_row", F.monotonically_increasing_id()), f"{run_folder(spark, 'near-duplicates')}/keyed")
+    groups = parity_join.similarity_components(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = named.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,3 +19,14 @@ def test_noise_and_unlearned_languages_go(spark):
     strange = [(300 + i, t, None) for i, t in enumerate([*noise, text("cc"), "все люди рождаются свободными и равными", None, "12 ..."])]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(clean + strange, SCHEMA), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in clean]
+
+
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
+    rng = random.Random(9)
+    text = lambda: " ".join(f"word{rng.randrange(10_000)}" for _ in range(60))
+    repeated, unnamed, mixed, alone, other = (text() for _ in range(5))
+    rows = [(7, repeated), (7, repeated), (7, repeated + " more"), (None, unnamed), (None, unnamed), (None, mixed), (4, mixed), (3, mixed), (None, alone), (7, other)]
+    table = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.one_of_near_duplicates(spark, table, "").collect()
+    found = sorted((r["doc_id"] or 0, r["text"].removesuffix(" more")) for r in kept)
+    assert found == sorted([(7, repeated), (0, unnamed), (3, mixed), (0, alone), (7, other)])
