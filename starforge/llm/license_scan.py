@@ -1,10 +1,15 @@
 """License mentions: exact phrases, and notices found by a set-similarity join.
 
-A notice (template) is found in a block of text, here a line, that holds at least the threshold's
-share of the notice's distinct words. The words of the notices are ordered by how many documents
-hold them, rarest first. A block that reaches the threshold must hold one of a notice's few rarest words
-(prefix filter), enough words altogether (length filter), and its first common word must
-come early enough to leave room for the rest (position filter). Only what passes these is compared.
+A notice (template) is found where a run of words holds at least the threshold's share of the notice's
+distinct words, among them every word that names a license, such as "mit" or "apache". Line breaks
+don't matter, since notices are mostly wrapped. A run is as long as the notice, and longer by as many
+foreign words as the threshold lets words be missing.
+
+Texts are cut into overlapping blocks, so that each run lies in one block as a whole. The words of the
+notices are ordered by how many documents hold them, rarest first. A block with a notice must hold one
+of the notice's few rarest words (prefix filter), enough words altogether (length filter), and its
+first common word must come early enough to leave room for the rest (position filter). Only in what
+passes these are the runs compared one by one.
 
 Nulls and odd rows: a null or empty text has no words and no labels; repeated rows and ids each keep a
 row of their own; other columns are ignored; an empty table gives an empty result.
@@ -36,6 +41,9 @@ NOTICES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
 ]
 
+# Words that tell one license from another: a notice with such words is found only where they all stand.
+NAMING_WORDS = {"mit", "apache", "gnu", "mozilla", "bsd", "creative", "commons", "cc", "nc"}
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -70,46 +78,62 @@ def phrase_places(words: Column, spaced: Column, phrases: dict[str, str]) -> Col
 def scan_licenses(
     documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.8
 ) -> DataFrame:
-    """Per document its phrase places, the labels found, and the greatest share of a notice in one line."""
+    """Per document its phrase places, the labels found, and the greatest share of a notice found in one place."""
     spark = documents.sparkSession
     templates = [(label, notice_words(text)) for label, text in notices]
     needed = [math.ceil(threshold * len(words) - 1e-9) for _, words in templates]
-    vocabulary = _texts(sorted({w for _, words in templates for w in words}))
+    runs = [math.ceil(len([w for w in re.split(BETWEEN_WORDS, text.lower()) if w]) / threshold) for _, text in notices]
+    vocabulary = {w for _, words in templates for w in words}
 
-    lines = F.transform(F.split("_lower", "\n"), lambda line: F.array_intersect(F.split(spaced_words(line), " "), vocabulary))
-    scanned = stage(
-        documents.select(F.col("doc_id").cast("long"), F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), UPPER, LOWER).alias("_lower"))
-        .withColumn("_spaced", spaced_words(F.col("_lower")))
+    lower = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), UPPER, LOWER)
+    texts = (
+        documents.select(F.col("doc_id").cast("long"), spaced_words(lower).alias("_spaced"))
         .withColumn("_words", F.when(F.col("_spaced") == "", F.array().cast("array<string>")).otherwise(F.split("_spaced", " ")))
-        .select(
-            "doc_id",
-            F.monotonically_increasing_id().alias("row"),
-            F.size("_words").cast("long").alias("n_words"),
-            phrase_places(F.col("_words"), F.col("_spaced"), phrases).alias("places"),
-            F.filter(lines, lambda words: F.size(words) >= min(needed)).alias("blocks"),
-        ),
-        f"{run_folder(spark, 'licenses')}/scanned",
     )
 
     # Documents per word of the notices: as many rows as the notices have words.
-    held = scanned.select(F.explode(F.array_distinct(F.flatten("blocks"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    held = texts.select(F.explode(F.array_intersect("_words", _texts(sorted(vocabulary)))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     frequency = {r["word"]: r["n"] for r in held.collect()}
-    entries = []
-    for (label, words), least in zip(templates, needed):
-        ordered = sorted(words, key=lambda w: (frequency.get(w, 0), w))
+    rarest_first = lambda words: sorted(words, key=lambda w: (frequency.get(w, 0), w))
+    ranked = _texts(rarest_first(vocabulary))
+    entries, leading = [], set()
+    for (label, words), least, run in zip(templates, needed, runs):
+        ordered = rarest_first(words)
         for position, word in enumerate(ordered[: len(words) - least + 1]):
-            fields = {"word": F.lit(word), "position": F.lit(position), "label": F.lit(label), "least": F.lit(least), "notice": _texts(ordered)}
+            leading.add(word)
+            names = _texts([w for w in ordered if w in NAMING_WORDS])
+            fields = {"word": F.lit(word), "position": F.lit(position), "label": F.lit(label), "least": F.lit(least), "run": F.lit(run), "notice": _texts(ordered), "names": names}
             entries.append(F.struct(*[v.alias(k) for k, v in fields.items()]))
     prefixes = spark.range(1).select(F.inline(F.array(*entries)))
 
+    # Blocks of twice the longest run, a new one beginning after each longest run.
+    longest, led = max(runs), _texts(sorted(leading))
+    cut = F.transform(F.sequence(F.lit(0), F.size("_words"), F.lit(longest)), lambda i: F.slice("_words", i + 1, 2 * longest))
+    blocks = F.when(F.arrays_overlap("_words", led), F.filter(cut, lambda words: F.arrays_overlap(words, led)))
+    scanned = stage(
+        texts.select(
+            "doc_id",
+            F.monotonically_increasing_id().alias("row"),
+            F.size("_words").cast("long").alias("n_words"),
+            phrase_places(F.col("_words"), F.col("_spaced"), phrases).alias("places"),
+            blocks.alias("blocks"),
+        ),
+        f"{run_folder(spark, 'licenses')}/scanned",
+    )
+
     # A block's words from the rarest on. Behind its first common word, block and notice must both
     # still hold enough words.
-    ranked = _texts(sorted({w for _, words in templates for w in words}, key=lambda w: (frequency.get(w, 0), w)))
-    blocks = scanned.select("row", F.explode("blocks").alias("block")).withColumn("block", F.array_intersect(ranked, F.col("block")))
-    met = blocks.select("row", "block", F.posexplode("block").alias("place", "word")).join(F.broadcast(prefixes), "word")
+    placed = scanned.select("row", F.explode("blocks").alias("text")).withColumn("block", F.array_intersect(ranked, F.col("text")))
+    met = placed.select("row", "text", "block", F.posexplode("block").alias("place", "word")).join(F.broadcast(prefixes), "word")
     met = met.where(F.least(F.size("block") - F.col("place"), F.size("notice") - F.col("position")) >= F.col("least"))
-    common = F.size(F.array_intersect("block", "notice"))
-    similar = met.withColumn("_common", common).where("_common >= least")
+    met = met.where((F.size(F.array_intersect("block", "notice")) >= F.col("least")) & (F.size(F.array_except("names", "block")) == 0))
+
+    def common(start: Column) -> Column:
+        words = F.slice("text", start, F.col("run"))
+        return F.when(F.size(F.array_except("names", words)) == 0, F.size(F.array_intersect("notice", words))).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("text") - F.col("run") + 1))
+    similar = met.withColumn("_common", F.array_max(F.transform(starts, common))).where("_common >= least")
     found = similar.groupBy("row").agg(F.collect_set("label").alias("_labels"), F.max(F.col("_common") / F.size("notice")).alias("_score"))
 
     base = F.array_distinct(F.transform("places", lambda p: p["label"]))
