@@ -3,9 +3,11 @@
 Three patterns find assigned passwords and tokens, access keys and long hexadecimal strings. What
 they find serves as labelled credentials: their shapes (which class each character belongs to)
 form a prefix tree with counts, whose states are merged where their continuations are statistically
-compatible. The resulting automaton gives the likelihood of a format. Every other long word that
+compatible. The resulting automaton gives the likelihood of a format. Every other unbroken word that
 holds letters and digits is then scored against the automata and reported as ``format`` if it
-fits a learned format far better than ordinary text does.
+fits a learned format far better than ordinary text does. What stands behind an equals sign is scored
+without the name before it. A word with dots is scored as a whole and, if that doesn't fit, part by part.
+No word shorter than all learned credentials of a kind fits their format.
 
 The automata are learned from at most ``LEARNED_SHAPES`` distinct shapes per kind, those with the
 least hashes, weighted by how often they occur in all texts. Secrets themselves are never stored: only positions and shapes are.
@@ -37,19 +39,21 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "format")
 LEAST_ASSIGNED = 8
 
-# Other words that may be credentials: long, unbroken, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=@.-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@-])")
+# Other words that may be credentials: unbroken, with letters and digits. An equals sign ends a name,
+# and belongs to the word only as padding at its end.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_@.-])[A-Za-z0-9+/_.-]{%d,}(?<!\.)(?:={1,2}(?![A-Za-z0-9+/_=.-]))?(?![A-Za-z0-9+/_@-])" % LEAST_ASSIGNED)
+PART = re.compile(r"[^.]+")
 
 LEARNED_SHAPES = 2000
 MERGE_CONFIDENCE = 0.05
 LEAST_GAIN = 1.0  # nats per character by which a format must beat ordinary words
 
-# Classes of characters in a shape: digits, a-f, g-z, A-F, G-Z and signs.
+# Classes of characters in a shape: digits, a-f, g-z, A-F, G-Z, dots and other signs.
 SHAPE = str.maketrans(
-    {c: k for k, chars in {"9": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "F": "ABCDEF", "Z": "GHIJKLMNOPQRSTUVWXYZ", "-": "+/_=.-"}.items() for c in chars}
+    {c: k for k, chars in {"9": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "F": "ABCDEF", "Z": "GHIJKLMNOPQRSTUVWXYZ", "-": "+/_=-", ".": "."}.items() for c in chars}
 )
 # Log-probability of each class in ordinary words, per character of the class in question.
-ORDINARY = {"9": math.log(0.01), "f": math.log(0.30), "z": math.log(0.62), "F": math.log(0.02), "Z": math.log(0.04), "-": math.log(0.01)}
+ORDINARY = {"9": math.log(0.01), "f": math.log(0.30), "z": math.log(0.62), "F": math.log(0.02), "Z": math.log(0.04), "-": math.log(0.01), ".": math.log(0.01)}
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -66,6 +70,7 @@ class Automaton:
     """A probabilistic automaton learned by merging compatible states of a prefix tree."""
 
     def __init__(self, shapes: dict[str, int]) -> None:
+        self.least = min(map(len, shapes))
         self.next: list[dict[str, int]] = [{}]
         self.count: list[dict[str, int]] = [{}]  # of each continuation, "" for the end
         for shape, n in sorted(shapes.items()):
@@ -131,6 +136,8 @@ class Automaton:
 
     def gain(self, shape: str) -> float:
         """Mean log-likelihood per character above that of ordinary words; minus infinity if impossible."""
+        if len(shape) < self.least:
+            return -math.inf
         state, total = 0, 0.0
         for c in [*shape, ""]:
             n = self.count[state].get(c, 0)
@@ -149,10 +156,15 @@ def credential(text: str, start: int, kind: int, end: int) -> str:
 def scan_text(text: str) -> list[tuple[int, int, int, str]]:
     """``(start, kind number, end, shape)`` of base findings and of other candidates."""
     found = base_spans(text)
+    base = list(found)
+    free = lambda start, end: all(end <= a or start >= b for a, _, b in base)
     for m in CANDIDATE.finditer(text):
-        word = m.group()
-        if any(map(str.isdigit, word)) and any(map(str.isalpha, word)) and all(m.end() <= a or m.start() >= b for a, k, b in found if k < 3):
-            found.append((m.start(), 3, m.end()))
+        # Where a pattern has found one part of a dotted word, the other parts are left to score.
+        spans = [m.span()] if free(*m.span()) else [p.span() for p in PART.finditer(text, *m.span()) if free(*p.span())]
+        for start, end in spans:
+            word = text[start:end]
+            if any(map(str.isdigit, word)) and any(map(str.isalpha, word)):
+                found.append((start, 3, end))
     return sorted((a, k, b, credential(text, a, k, b).translate(SHAPE)) for a, k, b in found)
 
 
@@ -182,13 +194,23 @@ def learn_formats(scanned: DataFrame) -> list[Automaton]:
     return automata
 
 
+def fitting_parts(start: int, shape: str, automata: list[Automaton]) -> list[tuple[int, int]]:
+    """``(start, end)`` of the word itself if it fits a learned format, else of its fitting parts between dots."""
+    fits = lambda part: any(a.gain(part) >= LEAST_GAIN for a in automata)
+    if fits(shape):
+        return [(start, start + len(shape))]
+    return [(start + m.start(), start + m.end()) for m in PART.finditer(shape) if m.group() != shape and fits(m.group())]
+
+
 def secret_spans(spans: Iterable[dict], automata: list[Automaton]) -> list[tuple[int, int, int]]:
     """Base findings, and the candidates that fit a learned format."""
-    return [
-        (s["start"], s["kind"], s["end"])
-        for s in spans
-        if s["kind"] < 3 or any(a.gain(s["shape"]) >= LEAST_GAIN for a in automata)
-    ]
+    found = []
+    for s in spans:
+        if s["kind"] < 3:
+            found.append((s["start"], s["kind"], s["end"]))
+        else:
+            found += [(a, 3, b) for a, b in fitting_parts(s["start"], s["shape"], automata)]
+    return found
 
 
 def listed(spans: Iterable[tuple[int, int, int]]) -> str:
