@@ -2,11 +2,13 @@
 
 The tokenizer drops white space and never joins characters across it, so the ids of a text are
 the ids of its words in turn. Natural text repeats its words, hence a worker keeps the ids of the
-words it has met and hands only new ones to the tokenizer.
+words it has met and hands only new ones to the tokenizer. Texts that hold one of the tokenizer's added
+tokens, such as an end-of-text mark, are encoded whole, since those are looked for before words are.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -19,6 +21,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 REMEMBERED_WORDS = 500_000
 
 PUNCTUATION = ".,;:!?"
+# Python counts these as white space, the tokenizer doesn't.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 BYTE_NAMES = ByteLevel(add_prefix_space=False, use_regex=False)
 
 
@@ -28,7 +33,9 @@ class WordIds(dict):
     def __init__(self, tokenizer_file: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # In any case of letters: lower-cased here, a text must not gain a token that it doesn't hold.
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.IGNORECASE)
 
     def _encode(self, word: str) -> bytes:
         if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
@@ -53,10 +60,13 @@ class WordIds(dict):
 
     def of_text(self, text: str | None, end_id: int) -> bytes:
         """The ids of a whole text (null: empty), then ``end_id``."""
-        text = text or ""
+        text, end = text or "", end_id.to_bytes(4, "little")
+        if self.added.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + end
         # Lower case is the tokenizer's own first step; for plain ASCII it commutes with the rest.
-        words = (text.lower() if text.isascii() else text).split()
-        return b"".join(map(self.__getitem__, words)) + end_id.to_bytes(4, "little")
+        text = text.lower() if text.isascii() else text
+        words = filter(None, WHITE_SPACE.split(text)) if SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.__getitem__, words)) + end
 
 
 @lru_cache(maxsize=2)
