@@ -1,7 +1,7 @@
 """Jobs over a data folder: each applies one operator to a whole table.
 
-Tables are Parquet files or folders named ``documents.parquet`` (doc_id, text, lang, source) and
-``embeddings.parquet`` (vec_id, embedding). Tokenizer files are found in the folder that the
+Tables are Parquet files or folders named ``documents.parquet`` (doc_id, text, lang, source),
+``embeddings.parquet`` (vec_id, embedding) and ``pages.parquet`` (page_id, url, html). Tokenizer files are found in the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -21,7 +21,9 @@ from starforge.llm import (
     piece_lattice,
     secret_scan,
     shard_propagation,
+    source_divergence,
     token_files,
+    warc_archive,
     window_packing,
 )
 from starforge.session import run_folder
@@ -90,3 +92,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of each source is from the other sources, and the terms that set it apart."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and list what each record says of its page."""
+    path = f"{run_folder(spark, 'warc')}/pages"
+    warc_archive.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc_archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
