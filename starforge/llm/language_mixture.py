@@ -17,7 +17,6 @@ gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,15 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 GRAM_BUCKETS = 1 << 16
-ROUNDS = 12
+# Proportions have settled when none moves by more than this in a round.
+SETTLED = 1e-4
 SMOOTHING = 0.5
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # Bytes as the model sees them: letters in lower case, other ASCII as a space.
 SEEN = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], "u4")
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Buckets and counts of a whole text's three-byte sequences."""
     seen = SEEN[np.frombuffer(b" " + (text or "").encode() + b" ", "u1")]
@@ -58,13 +61,15 @@ class LanguageModel:
         """The mixture of the given columns that best explains the counts, and its log-likelihood."""
         share = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
         total = counts.sum()
-        for _ in range(ROUNDS):
-            share = share * (likelihood.T @ (counts / (likelihood @ share))) / total
+        moved = 1.0
+        while moved > SETTLED:
+            before, share = share, share * (likelihood.T @ (counts / (likelihood @ share))) / total
+            moved = np.abs(share - before).max()
         return share, float(counts @ np.log(likelihood @ share))
 
     def mixture(self, text: str | None) -> list[tuple[str, float]]:
         """The text's languages and their shares, largest first; nothing without letters."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return []
         buckets, counts = gram_counts(text)
         likelihood = self.likelihood[buckets]
@@ -83,7 +88,7 @@ class LanguageModel:
 
     def known_share(self, text: str | None) -> float:
         """The share of the text that the learned languages explain better than the background does."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return 0.0
         buckets, counts = gram_counts(text)
         background = np.full((len(buckets), 1), 1 / GRAM_BUCKETS)
@@ -132,12 +137,18 @@ def detect_languages(documents: DataFrame, model: LanguageModel, text: str = "te
     return documents.select(*kept).mapInArrow(detect, schema)
 
 
-def known_texts(documents: DataFrame, model: LanguageModel, least: float, text: str = "text") -> DataFrame:
-    """The documents of which the learned languages explain at least the share ``least``."""
+def known_texts(documents: DataFrame, model: LanguageModel, least: float, least_main: float = 0.0, text: str = "text") -> DataFrame:
+    """The documents of which the learned languages explain at least the share ``least``.
+
+    The main language must make up at least ``least_main`` of what they explain. Columns stay as they are.
+    """
+
+    def known(words: str | None) -> bool:
+        return model.known_share(words) >= least and model.mixture(words)[0][1] >= least_main
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([model.known_share(words) >= least for words in batch.column(text).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([known(words) for words in batch.column(text).to_pylist()], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -1,7 +1,8 @@
 """License mentions: exact phrases, and notices found by a set-similarity join.
 
 A notice (template) is found where a run of words holds at least the threshold's share of the notice's
-distinct words, among them every word that names a license, such as "mit" or "apache". Line breaks
+distinct words, among them every word that names a license, such as "mit" or "apache", and no
+restriction that the notice doesn't name, such as "noncommercial". Line breaks
 don't matter, since notices are mostly wrapped. A run is as long as the notice, and longer by as many
 foreign words as the threshold lets words be missing.
 
@@ -38,11 +39,24 @@ NOTICES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("cc-by", "Licensed under CC BY 4.0."),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
 ]
 
 # Words that tell one license from another: a notice with such words is found only where they all stand.
-NAMING_WORDS = {"mit", "apache", "gnu", "mozilla", "bsd", "creative", "commons", "cc", "nc"}
+NAMING_WORDS = {"mit", "apache", "gnu", "mozilla", "bsd", "creative", "commons", "cc"}
+
+# Words that restrict a license: they must stand in the notice and in the text, or in neither.
+TERMS_OF_USE = {"noncommercial", "noderivatives", "noderivs", "sharealike", "nc", "nd", "sa"}
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -101,8 +115,9 @@ def scan_licenses(
         ordered = rarest_first(words)
         for position, word in enumerate(ordered[: len(words) - least + 1]):
             leading.add(word)
-            names = _texts([w for w in ordered if w in NAMING_WORDS])
-            fields = {"word": F.lit(word), "position": F.lit(position), "label": F.lit(label), "least": F.lit(least), "run": F.lit(run), "notice": _texts(ordered), "names": names}
+            names = _texts([w for w in ordered if w in NAMING_WORDS | TERMS_OF_USE])
+            foreign = _texts(sorted(TERMS_OF_USE - set(words)))
+            fields = {"word": F.lit(word), "position": F.lit(position), "label": F.lit(label), "least": F.lit(least), "run": F.lit(run), "notice": _texts(ordered), "names": names, "foreign": foreign}
             entries.append(F.struct(*[v.alias(k) for k, v in fields.items()]))
     prefixes = spark.range(1).select(F.inline(F.array(*entries)))
 
@@ -130,7 +145,8 @@ def scan_licenses(
 
     def common(start: Column) -> Column:
         words = F.slice("text", start, F.col("run"))
-        return F.when(F.size(F.array_except("names", words)) == 0, F.size(F.array_intersect("notice", words))).otherwise(0)
+        fits = (F.size(F.array_except("names", words)) == 0) & ~F.arrays_overlap("foreign", words)
+        return F.when(fits, F.size(F.array_intersect("notice", words))).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("text") - F.col("run") + 1))
     similar = met.withColumn("_common", F.array_max(F.transform(starts, common))).where("_common >= least")

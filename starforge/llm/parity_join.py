@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.shingles import mixed, multipliers, shingle_hashes
+from starforge.llm.shingles import mixed, multipliers, remembered_words, shingle_hashes
 from starforge.operators.components import component_labels
 from starforge.session import run_folder, stage
 
@@ -102,17 +102,18 @@ def sketches(documents: DataFrame, shingle_words: int, threshold: Threshold) ->
     """``doc_id``, ``n`` (set size), ``node`` (hash of the set), ``keys`` and the bit sketch."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, nodes, keys, bits = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                members = np.unique(shingle_hashes(text, shingle_words))
-                sizes.append(len(members))
-                nodes.append(int(mixed(members).sum(dtype="u8").view("i8")) if len(members) else None)
-                keys.append(block_sketches(members, threshold).view("i8") if len(members) else None)
-                bits.append(bit_sketch(members))
-            flat = np.array(bits, "i8").reshape(-1, BIT_WORDS)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(c) for c in flat.T], ["doc_id", "n", "node", "keys", *BITS])
+        with remembered_words():
+            for batch in batches:
+                sizes, nodes, keys, bits = [], [], [], []
+                for text in batch.column("text").to_pylist():
+                    members = np.unique(shingle_hashes(text, shingle_words))
+                    sizes.append(len(members))
+                    nodes.append(int(mixed(members).sum(dtype="u8").view("i8")) if len(members) else None)
+                    keys.append(block_sketches(members, threshold).view("i8") if len(members) else None)
+                    bits.append(bit_sketch(members))
+                flat = np.array(bits, "i8").reshape(-1, BIT_WORDS)
+                columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns + [pa.array(c) for c in flat.T], ["doc_id", "n", "node", "keys", *BITS])
 
     schema = "doc_id long, n long, node long, keys array<long>, " + ", ".join(f"{b} long" for b in BITS)
     return _texts(documents).mapInArrow(sketch, schema)
@@ -136,12 +137,13 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_
     """The pairs ``(a, b)`` of nodes that really link, by their full shingle sets."""
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.unique(shingle_hashes(text, shingle_words)) for text in batch.column("text").to_pylist()]
-            ids = [int(mixed(s).sum(dtype="u8").view("i8")) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([s.view("i8") for s in sets], pa.list_(pa.int64()))], ["node", "members"]
-            )
+        with remembered_words():
+            for batch in batches:
+                sets = [np.unique(shingle_hashes(text, shingle_words)) for text in batch.column("text").to_pylist()]
+                ids = [int(mixed(s).sum(dtype="u8").view("i8")) if len(s) else None for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array([s.view("i8") for s in sets], pa.list_(pa.int64()))], ["node", "members"]
+                )
 
     pairs = stage(pairs, f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 # Words a worker remembers; beyond that it starts afresh, so its memory stays bounded.
@@ -22,6 +26,16 @@ class WordHashes(dict):
 WORDS = WordHashes()
 
 
+@contextmanager
+def remembered_words() -> Iterator[None]:
+    """Around a task: afterwards its worker, which Spark uses again, gives the memory back."""
+    try:
+        yield
+    finally:
+        WORDS.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -49,7 +49,8 @@ class WordIds(dict):
         # Letters and the punctuation that ends a word never share a token, so "word," and
         # "word" share an entry.
         body = word.rstrip(PUNCTUATION)
-        if body and body != word and body[-1].isalpha():
+        # Lower case can add a mark to the last letter, which does join the punctuation.
+        if body and body != word and body.lower()[-1].isalpha():
             ids = self[body] + self[word[len(body) :]]
         else:
             ids = self._encode(word)

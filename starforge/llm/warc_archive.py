@@ -35,7 +35,7 @@ DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 # A skippable frame without content.
 DIVIDER = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 DICTIONARY_BYTES = 112 << 10
-# The dictionary is built from at most this many pages, and at most this much of each.
+# The dictionary is built from about this many pages, twice as many at most, and at most this much of each.
 SAMPLED_PAGES = 2000
 SAMPLED_BYTES = 8 << 10
 BATCH_BYTES = 4 << 20
@@ -104,9 +104,11 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 def built_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from the pages with the least digests, in effect a random sample; empty if there are too few."""
-    starts = pages.where("payload_bytes > 0").select("digest", F.substring("payload", 1, SAMPLED_BYTES).alias("start"))
-    texts = [bytes(r.start) for r in starts.orderBy("digest").limit(SAMPLED_PAGES).collect()]
+    """A dictionary from pages chosen by a hash of their payload's digest; empty if there are too few."""
+    one_of = pages.count() // SAMPLED_PAGES + 1
+    chosen = pages.where((F.col("payload_bytes") > 0) & (F.pmod(F.xxhash64("digest"), F.lit(one_of)) == 0))
+    starts = chosen.select("digest", F.substring("payload", 1, SAMPLED_BYTES).alias("start")).dropDuplicates(["digest"])
+    texts = [bytes(r.start) for r in starts.limit(2 * SAMPLED_PAGES).collect()]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, texts)) // 8), texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
