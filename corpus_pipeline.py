@@ -23,35 +23,39 @@ LEAST_KNOWN_SHARE = 0.65
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that are mostly in one of the languages the labelled ones are in."""
+    """Keep documents that are mostly in one of the languages the labelled ones are in.
+
+    Texts that are null or without letters go. Without any labelled text nothing can be told apart, and all stay.
+    """
     model = language_mixture.learn_languages(docs)
-    known = language_mixture.known_texts(docs, model, LEAST_KNOWN_SHARE)
-    found = language_mixture.detect_languages(known, model)
-    kept = (F.col("lang_pred") != language_mixture.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return found.where(kept).select(*docs.columns)
+    if not model.languages:
+        return docs
+    return language_mixture.known_texts(docs, model, LEAST_KNOWN_SHARE, LEAST_LANGUAGE_SHARE)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id, null ids last.
 
-    Ids may be null or repeated, so every row gets a key of its own, stored with it.
+    Ids may be null or repeated, so every row gets a key of its own, stored with it. Texts that are null or empty are
+    no duplicates and stay.
     """
-    keyed = stage(docs.withColumn("_row", F.monotonically_increasing_id()), f"{run_folder(spark, 'near-duplicates')}/keyed")
-    groups = parity_join.similarity_components(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    named = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = named.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    keyed = stage(keyed, f"{run_folder(spark, 'near-duplicates')}/keyed")
+    groups = parity_join.similarity_components(keyed.select(F.col("row").alias("doc_id"), "document.text"))
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return keyed.join(kept, "row", "left_semi").select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret by a mark."""
+    """Replace every secret by a mark; null and empty texts stay as they are."""
     clean = secret_scan.redact_secrets(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into windows of at most 4096 tokens."""
+    """Pack the documents into windows of at most 4096 tokens; a null or empty text holds only the end id."""
     return window_packing.pack_documents(docs, tokenizer_file())
 
 
