@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from starforge.operators import revisions as R
 from starforge.operators.street_history import apply_register
+from starforge.plans import current_crashes as CC
 from starforge.session import run_folder, stage
 from starforge.sources.feed import read_feed
 from starforge.sources.tables import read_extract, read_table
@@ -51,12 +52,17 @@ def feed_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.redelivery_report(read_feed(spark, data_dir))
 
 
+def _reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All images of the extract and the feed, as changes to a crash table."""
+    extract, feed = read_extract(spark, data_dir), read_feed(spark, data_dir)
+    return CC.from_extract(R.extract_images(extract)).unionByName(CC.from_feed(R.feed_images(feed)))
+
+
 def crash_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean crash table with the feed merged in, written as the new current version."""
-    merged = R.upsert_latest(
-        R.extract_images(read_extract(spark, data_dir)), R.feed_images(read_feed(spark, data_dir))
-    )
-    return stage(merged, f"{run_folder(spark, 'crash-current')}/current")
+    """The current crash table after the extract and the feed."""
+    table = run_folder(spark, "crash-table")
+    CC.apply_changes(table, _reported(spark, data_dir))
+    return CC.current_crashes(spark, table)
 
 
 def casualty_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +73,13 @@ def casualty_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crash_withdrawals_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged crash table without crashes reported in error, written beside the unusable notices."""
+    """The current crash table after the extract, the feed and the withdrawal notices; unusable notices are stored beside it."""
     notices = read_table(spark, data_dir, "crash_withdrawals")
-    merged = R.merged_crashes(R.extract_images(read_extract(spark, data_dir)), R.feed_images(read_feed(spark, data_dir)))
-    folder = run_folder(spark, "crash-withdrawals")
-    stage(R.rejected_notices(notices), f"{folder}/rejects")
-    return stage(R.without_withdrawn(merged, notices), f"{folder}/current").drop("delivered_at")
+    table = run_folder(spark, "crash-table")
+    reported = _reported(spark, data_dir)
+    stage(R.rejected_notices(notices), f"{table}-rejects")
+    CC.apply_changes(table, reported.unionByName(CC.from_notices(notices, reported)))
+    return CC.current_crashes(spark, table)
 
 
 def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared working folder of this session: its checkpoint folder, else its warehouse."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    """The shared working folder of this session: its checkpoint folder, else its warehouse.
+
+    On a cluster a warehouse on the local disk isn't shared, so ``spark.checkpoint.dir`` must be set there.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if folder.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return folder.rstrip("/")
 
 
@@ -55,11 +62,22 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def remove_run_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``run_folder`` named for this very run, once nothing reads it any more."""
+def _file_system(spark: SparkSession, path: str) -> tuple:
     context = spark.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark can read."""
+    files, folder = _file_system(spark, path)
+    return files.exists(folder)
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_folder`` named for this very run, once nothing reads it any more."""
+    files, folder = _file_system(spark, path)
+    files.delete(folder, True)
 
 
 def ship_with_tasks(module_name: str) -> None:

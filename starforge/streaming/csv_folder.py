@@ -32,7 +32,7 @@ def ingest_folder(
         scratch = run_folder(spark, "csv-batch")
         cells = stage(CF.file_cells(lines), f"{scratch}/cells")
         CF.file_records(cells).write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
-        rejected = CF.header_audit(cells, lines).where(~F.col("accepted")).select("file_name", "missing_columns")
+        rejected = CF.header_audit(cells, lines).where(~F.col("accepted")).select("file_name", "missing_columns", "damaged_records")
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         remove_run_folder(spark, scratch)
 

@@ -17,8 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starforge.operators.cleaning import any_nonzero, clean_images, required_present
 from starforge.functions.numbers import parse_whole_long
-from starforge.operators.revisions import IMAGE_COLUMNS
-from starforge.schema import MEASURES
+from starforge.plans.current_crashes import apply_changes, from_feed, latest_images
 from starforge.streaming import state as S
 
 FEED_TRIGGER_FILES = 1
@@ -66,25 +65,24 @@ def _run(query) -> None:
 
 
 def ingest_latest(stream: DataFrame, paths: StreamPaths, rejects: StreamPaths) -> None:
-    """Keep the latest clean image per crash; write changed images per batch and the rejects.
+    """Merge clean messages into the crash table at ``paths.output``; write each rejected message once.
 
-    The latest image is a streaming ``max`` over (delivered_at, update_seq, image), held in the
-    state store; each micro-batch writes the images it changed to ``paths.output``.
+    The table ignores messages that it already reflects, so a batch that is run again changes nothing.
     """
-    images = stream_images(stream)
-    cols = [c for c in IMAGE_COLUMNS if c != "collision_id"]
-    latest = images.groupBy("collision_id").agg(
-        F.max(F.struct("delivered_at", "update_seq", F.struct(*cols).alias("img"))).alias("_w")
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        apply_changes(paths.output, from_feed(batch))
+
     q1 = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_batch_writer(paths.output))
+        stream_images(stream)
+        .writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )
     q2 = (
         stream_rejects(stream)
+        .dropDuplicates(["update_seq"])
         .writeStream.format("parquet")
         .option("checkpointLocation", rejects.checkpoint)
         .option("path", rejects.output)
@@ -96,17 +94,8 @@ def ingest_latest(stream: DataFrame, paths: StreamPaths, rejects: StreamPaths) -
 
 
 def current_images(spark: SparkSession, output: str) -> DataFrame:
-    """The upserted table keyed by crash id: the latest image written for each crash."""
-    log = spark.read.parquet(output)
-    cols = [c for c in IMAGE_COLUMNS if c != "collision_id"]
-    w = log.groupBy("collision_id").agg(F.max("_w").alias("_w"))
-    return w.select(
-        "collision_id",
-        *[F.col(f"_w.img.{c}").alias(c) for c in cols],
-        F.col("_w.update_seq").alias("update_seq"),
-        F.col("_w.delivered_at").alias("delivered_at"),
-        any_nonzero([f"_w.img.{m}" for m in MEASURES]).alias("has_casualties"),
-    )
+    """The latest clean image of every crash in the table, all-zero ones included."""
+    return latest_images(spark, output).drop("withdrawn_at")
 
 
 def daily_totals(stream: DataFrame, paths: StreamPaths) -> None:

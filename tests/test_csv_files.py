@@ -122,3 +122,20 @@ def test_records_cross_splits_of_a_file(spark, tmp_path):
             spark.conf.set(k, v)
     assert [r.record_no for r in got] == list(range(len(rows)))
     assert [r.cells for r in got] == rows
+
+
+def test_misplaced_quotes_are_reported(spark, tmp_path):
+    import pytest
+
+    # Made-up files: one sound, one with a stray quote inside a cell, one whose last quote is never closed.
+    header = ",".join(USED_COLUMNS)
+    record = lambda street: ",".join(["1", "2021-01-01", "0:00", "", "", "", "", street, *["x"] * 12])
+    sound = [record('"5 ELM ST, ""REAR""\nYARD"'), record("MAIN ST")] * 4
+    texts = {"a.csv": sound, "b.csv": [*sound, record('12" PIPE ST'), *sound], "c.csv": [*sound, record('"OPEN RD'), *sound]}
+    files = spark.createDataFrame([(name, "\n".join([header, *lines]) + "\n") for name, lines in texts.items()], "file_name string, file_text string")
+    CF.materialize(files, str(tmp_path / "drop"))
+    load = CJ.load_folder(spark, str(tmp_path / "drop"), str(tmp_path / "load"))
+    assert {r.file_name for r in load.quarantine.where("damaged_records > 0").collect()} == {"b.csv", "c.csv"}
+    assert [(r.file_name, r["count"]) for r in load.records.groupBy("file_name").count().collect()] == [("a.csv", 8)]
+    with pytest.raises(CF.DamagedFileError, match="b.csv"):
+        CF.read_csv_extract(spark, str(tmp_path / "drop" / "file_name=b.csv"))

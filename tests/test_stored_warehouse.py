@@ -6,6 +6,7 @@ import os
 
 from starforge.plans import export_jobs, model_jobs
 from starforge.plans.star import refresh_star
+from starforge.plans.warehouse import load_warehouse
 from starforge.sources.tables import read_extract
 
 
@@ -22,8 +23,9 @@ def test_exports_of_a_stored_warehouse(spark, data_root, tmp_path):
 
 
 def test_flat_export_of_a_stored_warehouse(spark, data_root, tmp_path):
-    star = refresh_star(read_extract(spark, f"{data_root}/sf0.001"), f"{tmp_path}/warehouse")
-    result = export_jobs.stored_flat_export(spark, f"{tmp_path}/warehouse")
+    spark.sql(f"CREATE DATABASE flat_crashes LOCATION '{tmp_path}/warehouse'")
+    star = load_warehouse(read_extract(spark, f"{data_root}/sf0.001"), "flat_crashes")
+    result = export_jobs.stored_flat_export(spark, "flat_crashes")
     got = {r.collision_key: r for r in result.rows.collect()}
     tables = {name: [r.asDict() for r in df.collect()] for name, df in star.tables.items()}
     streets = {r["street_key"]: r["street_name"] for r in tables["dim_street"]}
