@@ -23,6 +23,9 @@ EXACT_DECIMAL = "decimal(38,18)"
 # whole or exactly a half. If any isn't zero, a single 1 stands for them all.
 LONG_FRACTION = r"^([^.]*\.[0-9]{16})[0-9]*[1-9][0-9]*$"
 
+# A number of this many places is beyond the range of every column.
+MANY = 60
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,13 +36,24 @@ def _stripped(c: Column | str, stripped: bool) -> Column:
     return c if stripped else strip_text(scrub_missing(c))
 
 
+def without_exponent(s: Column) -> Column:
+    """The plain notation of a number with an exponent: its digits between many zeros, with the point moved to its place."""
+    zeros = F.lit("0" * MANY)
+    digits = F.concat(zeros, F.regexp_replace(s, "[eE].*|[+.-]", ""), zeros)
+    exponent = F.regexp_replace(s, "^.*[eE]", "").cast("double")
+    bounded = F.greatest(F.lit(-1000.0), F.least(F.lit(1000.0), exponent)).cast("int")
+    point = MANY + 1 + F.length(F.regexp_replace(s, "[.eE].*|[+-]", "")) + bounded
+    return F.concat(F.when(F.startswith(s, F.lit("-")), F.lit("-")).otherwise(F.lit("")), F.overlay(digits, F.lit("."), F.greatest(F.lit(1), point), F.lit(0)))
+
+
 def parse_decimal(c: Column | str, stripped: bool = False) -> Column:
     """Exact decimal value of a numeric cell; null when not a number or out of range.
 
     With ``stripped=True`` the input is already scrubbed and stripped text.
     """
     s = _stripped(c, stripped)
-    return F.when(s.rlike(NUMBER_PATTERN), F.regexp_replace(s, LONG_FRACTION, "$11")).try_cast(EXACT_DECIMAL)
+    plain = F.when(s.rlike("[eE]"), without_exponent(s)).otherwise(s)
+    return F.when(s.rlike(NUMBER_PATTERN), F.regexp_replace(plain, LONG_FRACTION, "$11")).try_cast(EXACT_DECIMAL)
 
 
 def parse_double(c: Column | str, stripped: bool = False) -> Column:
@@ -56,8 +70,7 @@ def parse_whole_long(c: Column | str, stripped: bool = False) -> Column:
     """
     s = _stripped(c, stripped)
     d = parse_decimal(s, stripped=True)
-    vanished = (d == 0) & s.rlike("^[^eE]*[1-9]")  # a tiny number such as 1e-30
-    return F.when((d == F.floor(d)) & ~vanished, d.try_cast("long"))
+    return F.when(d == F.floor(d), d.try_cast("long"))
 
 
 def clean_count(c: Column | str, stripped: bool = False) -> Column:

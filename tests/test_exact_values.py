@@ -41,3 +41,32 @@ def test_a_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(f"street {i:04}", f"street {i + 1:04}") for i in range(400)] + [("x", "x"), ("y", "z")], "a string, b string")
     found = {r["component"]: r["count"] for r in component_labels(chain).groupBy("component").count().collect()}
     assert found == {"street 0000": 401, "y": 2}
+
+
+def test_numbers_with_exponents_are_exact(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, Context
+
+    from pyspark.sql import functions as F
+
+    from starforge.functions.numbers import clean_count, parse_whole_long
+
+    chosen = random.Random(11)
+    digits = lambda n: "".join(chosen.choice("0001579") for _ in range(n))
+    texts = ["4000123.0000000000000000001e0", "5.0000000000000000001e-1", "4.000123e6", "1e-30", "0e99999999999", "1e99999999999", "1e-99999999999"]
+    texts += [f"{chosen.choice(['', '-', '+'])}{digits(chosen.randint(1, 25))}.{digits(chosen.randint(0, 30))}e{chosen.randint(-30, 30)}" for _ in range(600)]
+    texts += [f".{digits(chosen.randint(1, 30))}E+{chosen.randint(0, 40)}" for _ in range(100)]
+    fits = lambda x: -(1 << 63) <= x < 1 << 63
+    exact = Context(prec=200, Emax=10**12, Emin=-(10**12))
+
+    def expected(text):
+        value = exact.create_decimal(text)
+        if value.adjusted() > 30 and value:
+            return None, 0
+        if value.adjusted() < -100 or not value:
+            return (0, 0) if not value else (None, 0)
+        rounded = int(value.to_integral_value(ROUND_HALF_EVEN, exact))
+        return (int(value) if value == int(value) and fits(int(value)) else None), (rounded if fits(rounded) else 0)
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_whole_long(F.col("t")).alias("whole"), clean_count(F.col("t")).alias("count"))
+    assert {r.t: (r.whole, r["count"]) for r in rows.collect()} == {t: expected(t) for t in texts}
