@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.keys import ordered_positions
 from starforge.operators.lookup import fits_broadcast
 from starforge.plans.star import Star
 from starforge.schema import MEASURES
@@ -61,6 +62,8 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+FOLDER_PAGES = 1000
+
 # The export statement; the row limit is a bound parameter, never pasted into the text.
 EXPORT_STATEMENT = """
 SELECT d.calendar_date, l.borough, l.zip_code, f.number_of_persons_injured, f.number_of_persons_killed
@@ -222,6 +225,26 @@ def csv_round_trip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     return back.select(*[f.name for f in schema.fields])
 
 
+def write_pages(star: Star, path: str, page_rows: int = 200) -> DataFrame:
+    """Store every joined casualty row under ``path``, in pages of ``page_rows`` by date, then ``collision_key``.
+
+    Pages are numbered from 1; a folder holds a thousand of them, so that ``read_page`` finds one without the pages before it.
+    """
+    spark = star.fact.sparkSession
+    order = [F.asc_nulls_last("calendar_date"), "collision_key"]
+    rows = ordered_positions(star_casualty_join(star), order, f"{run_folder(spark, 'export-order')}/rows")
+    page = F.floor(F.col("_pos") / page_rows).cast("long") + 1
+    paged = rows.select(page.alias("page_no"), "collision_key", *EXPORT_COLUMNS, F.floor(page / FOLDER_PAGES).alias("folder"))
+    paged.write.mode("overwrite").partitionBy("folder").parquet(path)
+    return spark.read.parquet(path).drop("folder")
+
+
+def read_page(spark: SparkSession, path: str, page_no: int) -> DataFrame:
+    """One page of an export stored by ``write_pages``, in its order; empty beyond the last page."""
+    at = (F.col("folder") == page_no // FOLDER_PAGES) & (F.col("page_no") == page_no)
+    return spark.read.parquet(path).where(at).drop("folder").orderBy(F.asc_nulls_last("calendar_date"), "collision_key")
+
+
 def star_integrity_check(star: Star) -> DataFrame:
     """Per fact foreign key: null keys, orphan keys, rows at the unknown member, duplicate members.
 

@@ -87,24 +87,31 @@ def refresh_star(
     run_date: dt.date | None = None,
     staging: str | None = None,
 ) -> Star:
-    """Full refresh of the seven warehouse tables under ``target`` (one folder per table, or what it gives for a name).
+    """Full refresh of the seven warehouse tables from an extract, as ``store_star`` writes them.
+
+    The clean table is staged on the way; without a ``staging`` folder of the caller's it is deleted at the end.
+    """
+    own_staging = None if staging else run_folder(raw.sparkSession, "refresh-staging")
+    star = store_star(stage_clean(raw, staging or own_staging), target, staging or own_staging, mode, run_date)
+    if own_staging:
+        remove_run_folder(raw.sparkSession, own_staging)
+    return star
+
+
+def store_star(
+    clean: DataFrame, target: str | Callable[[str], str], staging: str, mode: str = "resolve", run_date: dt.date | None = None
+) -> Star:
+    """Write the seven tables over a stored clean table under ``target`` (one folder per table, or what it gives for a name).
 
     The dimensions are written first and read back; the fact is resolved against the written
-    dimensions and written last. Returns the seven tables as read back from ``target``. The clean
-    table is staged on the way; without a ``staging`` folder of the caller's it is deleted at the end.
+    dimensions and written last. Returns the seven tables as read back.
     """
-    spark = raw.sparkSession
     folder_of = target if callable(target) else lambda name: f"{target}/{name}"
-    own_staging = None if staging else run_folder(spark, "refresh-staging")
-    staging = staging or own_staging
-    clean = stage_clean(raw, staging)
     dims = build_dimensions(clean, mode, staging=f"{staging}/_members")
     # The six dimension writes are independent; they run side by side, the fact strictly after.
     written = run_concurrently({name: (lambda n=name, df=df: stage(df, folder_of(n))) for name, df in dims.items()})
     fact = fact_collision(clean, {n: written[n] for n in DIMENSION_TABLES}, mode, run_date)
     written["fact_collision"] = stage(fact, folder_of("fact_collision"))
-    if own_staging:
-        remove_run_folder(spark, own_staging)
     return Star({n: written[n] for n in STAR_TABLES})
 
 
