@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import analytics as A
 from starforge.operators import quality as Q
+from starforge.operators.nearest import nearest_known
 from starforge.operators.secondary import secondary_crashes
 from starforge.plans.jobs import clean_table, raw_extract
 from starforge.session import run_folder, stage
@@ -162,3 +163,9 @@ def secondary_crash_links(spark: SparkSession, data_dir: str) -> DataFrame:
     crashes = crashes.where(F.col("crash_ts").isNotNull() & A.usable_position())
     columns = crashes.select("collision_id", "crash_ts", "latitude", "longitude")
     return secondary_crashes(stage(columns, f"{run_folder(spark, 'secondary')}/crashes"))
+
+
+def nearest_zip_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For clean crashes with a position but no ZIP code, the ZIP code of the nearest crash that has one."""
+    found = nearest_known(clean_table(spark, data_dir), "zip_code")
+    return found.select("line_no", F.col("zip_code").alias("filled_zip_code"), "source_line_no", "distance_m")
