@@ -9,7 +9,9 @@ tokens, such as an end-of-text mark, are encoded whole, since those are looked f
 from __future__ import annotations
 
 import re
+import string
 from functools import lru_cache
+from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
@@ -20,7 +22,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 # Words a worker remembers; beyond that it starts afresh, so its memory stays bounded.
 REMEMBERED_WORDS = 500_000
 
-PUNCTUATION = ".,;:!?"
+# Without the apostrophe, which can begin a token with letters.
+PUNCTUATION = string.punctuation.replace("'", "")
 # Python counts these as white space, the tokenizer doesn't.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -33,17 +36,20 @@ class WordIds(dict):
     def __init__(self, tokenizer_file: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # In any case of letters: lower-cased here, a text must not gain a token that it doesn't hold.
         self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.IGNORECASE)
 
     def _encode(self, word: str) -> bytes:
-        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
-            # Nothing is left to normalise or to split: only the bytes' names and the merges remain.
-            ids = [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else BYTE_NAMES.pre_tokenize_str(word)[0][0])]
+        # Where nothing is left to normalise or to split, only the bytes' names and the merges remain.
+        if word.isascii() and word.isalpha() and word.islower():
+            ids = [t.id for t in self.merge(word)]
+        elif word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            ids = [t.id for t in self.merge(BYTE_NAMES.pre_tokenize_str(word)[0][0])]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         # Letters and the punctuation that ends a word never share a token, so "word," and
@@ -52,6 +58,8 @@ class WordIds(dict):
         # Lower case can add a mark to the last letter, which does join the punctuation.
         if body and body != word and body.lower()[-1].isalpha():
             ids = self[body] + self[word[len(body) :]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
         else:
             ids = self._encode(word)
         if len(self) >= REMEMBERED_WORDS:
