@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starforge.operators import analytics as A
 from starforge.operators import quality as Q
 from starforge.operators.nearest import nearest_known
+from starforge.operators.periods import daily_summaries, distinct_in_periods, trailing_periods
 from starforge.operators.secondary import secondary_crashes
 from starforge.plans.jobs import clean_table, raw_extract
 from starforge.session import run_folder, stage
@@ -169,3 +170,11 @@ def nearest_zip_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """For clean crashes with a position but no ZIP code, the ZIP code of the nearest crash that has one."""
     found = nearest_known(clean_table(spark, data_dir), "zip_code")
     return found.select("line_no", F.col("zip_code").alias("filled_zip_code"), "source_line_no", "distance_m")
+
+
+def streets_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day the number of distinct on-streets with crashes in the year that ends with it, from stored daily summaries."""
+    clean = clean_table(spark, data_dir).select(F.col("crash_ts").cast("date").alias("day"), "on_street_name")
+    summaries = stage(daily_summaries(clean, "day", "on_street_name"), f"{run_folder(spark, 'street-summaries')}/days")
+    found = distinct_in_periods(summaries, trailing_periods(summaries, 365))
+    return found.select(F.col("last_day").alias("calendar_date"), F.col("distinct_values").alias("distinct_streets"))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators import revisions as R
+from starforge.operators.analytics import crash_dedup_latest_by_id
+from starforge.operators.registered_streets import registered_streets
 from starforge.operators.street_history import apply_register
 from starforge.plans import current_crashes as CC
+from starforge.plans.jobs import clean_table
 from starforge.session import run_folder, stage
 from starforge.sources.feed import read_feed
 from starforge.sources.tables import read_extract, read_table
@@ -96,3 +99,10 @@ def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of every street's name, stored from the street register."""
     return apply_register(read_table(spark, data_dir, "street_register"), run_folder(spark, "street-history"))
+
+
+def crash_register_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crash with the registered street that bore its street name on the crash date."""
+    crashes = crash_dedup_latest_by_id(clean_table(spark, data_dir)).select("collision_id", "crash_ts", "on_street_name")
+    staged = stage(crashes, f"{run_folder(spark, 'registered-streets')}/crashes")
+    return registered_streets(staged, street_dimension_history(spark, data_dir))

@@ -780,3 +780,21 @@ SECONDARY_CRASH_LINKS_SQL = f"""WITH crashes AS (
 )
 SELECT * FROM pairs WHERE distance_m <= 1000
 QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY seconds_between, distance_m, primary_collision_id) = 1"""
+
+
+# Crashes with the registered street that bore their street name on the crash date.
+CRASH_REGISTER_STREETS_SQL = f"""WITH days AS (
+  SELECT street_code, effective_on, {_upper(_stripped('street_name'))} AS name FROM street_register
+  WHERE {_upper(_stripped('street_name'))} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY street_code, effective_on ORDER BY entry_no DESC) = 1
+), versions AS (
+  SELECT *, lead(effective_on) OVER (PARTITION BY street_code ORDER BY effective_on) AS ends,
+    last_value(name) OVER (PARTITION BY street_code ORDER BY effective_on ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS current_name
+  FROM days
+), crashes AS (
+  SELECT collision_id, on_street_name, CAST(crash_ts AS DATE) AS day FROM ({CRASH_DEDUP_LATEST_BY_ID_SQL})
+  WHERE crash_ts IS NOT NULL AND on_street_name IS NOT NULL
+)
+SELECT collision_id, count(street_code) AS matches, CASE WHEN count(street_code) = 1 THEN min(street_code) END AS street_code,
+  CASE WHEN count(street_code) = 1 THEN min(current_name) END AS current_name
+FROM crashes LEFT JOIN versions ON name = on_street_name AND day >= effective_on AND (ends IS NULL OR day < ends) GROUP BY collision_id"""

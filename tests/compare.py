@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ["crash_records", "crash_updates", "crash_csv_files", "query_responses", "crash_withdrawals"]
+RAW_TABLES = ["crash_records", "crash_updates", "crash_csv_files", "query_responses", "crash_withdrawals", "street_register"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
