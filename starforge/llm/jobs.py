@@ -80,8 +80,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text."""
-    return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+    """Fingerprints of every document and of its edited text; for every hundredth id also the number of near copies among all documents."""
+    rows = fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+    return fingerprints.count_near(rows, F.col("doc_id") % 100 == 0)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

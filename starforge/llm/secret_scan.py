@@ -9,7 +9,7 @@ fits a learned format far better than ordinary text does. What stands behind an
 without the name before it. A word with dots is scored as a whole and, if that doesn't fit, part by part.
 No word shorter than all learned credentials of a kind fits their format.
 
-The automata are learned from at most ``LEARNED_SHAPES`` distinct shapes per kind, those with the
+The automata are learned from at most ``LEARNED_SHAPES`` distinct shapes per kind and ``LEARNED_LENGTH`` characters each, those with the
 least hashes, weighted by how often they occur in all texts. Secrets themselves are never stored: only positions and shapes are.
 
 Nulls and odd rows: a null or empty text has no secrets; repeated rows and ids each keep a row of
@@ -22,7 +22,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -45,6 +47,7 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_@.-])[A-Za-z0-9+/_.-]{%d,}(?<!\.)(?:={
 PART = re.compile(r"[^.]+")
 
 LEARNED_SHAPES = 2000
+LEARNED_LENGTH = 1024
 MERGE_CONFIDENCE = 0.05
 LEAST_GAIN = 1.0  # nats per character by which a format must beat ordinary words
 
@@ -156,8 +159,14 @@ def credential(text: str, start: int, kind: int, end: int) -> str:
 def scan_text(text: str) -> list[tuple[int, int, int, str]]:
     """``(start, kind number, end, shape)`` of base findings and of other candidates."""
     found = base_spans(text)
-    base = list(found)
-    free = lambda start, end: all(end <= a or start >= b for a, _, b in base)
+    # Sorted by start, with the farthest end so far, so that one search tells whether a span is free.
+    starts = sorted(a for a, _, _ in found)
+    reach = list(accumulate((b for _, _, b in sorted(found)), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before == 0 or reach[before - 1] <= start
+
     for m in CANDIDATE.finditer(text):
         # Where a pattern has found one part of a dotted word, the other parts are left to score.
         spans = [m.span()] if free(*m.span()) else [p.span() for p in PART.finditer(text, *m.span()) if free(*p.span())]
@@ -184,7 +193,7 @@ def scan(documents: DataFrame) -> DataFrame:
 
 def learn_formats(scanned: DataFrame) -> list[Automaton]:
     """One automaton per kind of labelled credential that occurs."""
-    labelled = scanned.select(F.explode("spans").alias("s")).select("s.kind", "s.shape").where("kind < 3")
+    labelled = scanned.select(F.explode("spans").alias("s")).select("s.kind", "s.shape").where((F.col("kind") < 3) & (F.length("shape") <= LEARNED_LENGTH))
     shapes = labelled.groupBy("kind", "shape").agg(F.count(F.lit(1)).alias("n"))
     automata = []
     for kind in range(3):
