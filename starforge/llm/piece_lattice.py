@@ -1,11 +1,11 @@
-"""SentencePiece encoding and decoding as joins over a lattice of pieces.
+"""SentencePiece encoding and decoding over lattices of pieces.
 
-Texts are cut into words, each led by its spaces, which no piece crosses. Every distinct
-word is encoded once: its substrings, up to the length of the longest piece, are joined to the piece table,
-and what matches forms the word's lattice, whose edges are gathered per word. A fold over the sorted
-edges then picks the path: for unigram models the best-scoring one (Viterbi), for
-byte-pair models the one that merging pieces by rank leads to. Characters that no piece covers
-become their bytes. The ids of a text are those of its words in turn.
+Texts are cut into words, each led by its spaces, which no piece crosses. The pieces found in a word are the edges
+of its lattice, and a path through them gives its ids: for unigram models the best-scoring one (Viterbi), for
+byte-pair models the one that merging neighbours by rank leads to, so only edges that can still merge are looked up.
+Characters that no piece covers become their bytes. The ids of a text are those of its words in turn.
+
+Each task encodes the texts where they lie and remembers the words it has met, so nothing is shuffled.
 
 Nulls and odd rows: a null or empty text has no ids; null and repeated document ids keep their
 rows; other columns are ignored; an empty table gives an empty result.
@@ -13,17 +13,26 @@ rows; other columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from struct import pack
 
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import run_folder, stage
+from starforge.llm.vocabulary import id_lists
 
 SPACE = "▁"
-# Before a run of spaces, and around line breaks, which no piece holds.
-WORD_START = f"(?<=[^{SPACE}])(?={SPACE})|(?<=\\n)|(?=\\n)"
+# A run of spaces with what follows it; no piece holds a line break.
+WORD = re.compile(f"\\n|{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+")
+# Words that a task remembers; beyond that it starts afresh. Longer ones than this many characters hardly ever return.
+REMEMBERED_WORDS = 500_000
+REMEMBERED_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -46,84 +55,77 @@ class PieceModel:
         return spark.createDataFrame(self.pieces, "piece string, id int, score double")
 
 
-def words_of(text: Column) -> Column:
-    """A text's words with spaces as they are in pieces; the first has a space put before it."""
-    marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.when(F.length(text) > 0, F.filter(F.split(marked, WORD_START), lambda w: w != "")).otherwise(F.array().cast("array<string>"))
-
-
-def lattice(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``word`` and its ``edges``: where each piece starts and ends in it, its score and its ids."""
-    longest = max((len(p) for p, _, _ in model.pieces), default=1)
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    ends = starts.withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.length("word"), F.col("start") + longest))))
-    spans = ends.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
-    # The piece table's size is that of the model, whatever the corpus.
-    known = spans.join(F.broadcast(model.table(words.sparkSession)), "piece", "left").where("id is not null or end = start + 1")
-    digits = F.hex(F.encode("piece", "UTF-8"))
-    as_bytes = F.transform(
-        F.sequence(F.lit(0), F.octet_length("piece") - 1), lambda i: (F.conv(F.substring(digits, (2 * i + 1).cast("int"), F.lit(2)), 16, 10) + model.first_byte).cast("int")
-    )
-    edge = F.struct(
-        (F.when(F.col("end") == F.col("start") + 1, F.lit(0.0)).otherwise(-F.col("score")) if model.merges else F.col("end").cast("double")).alias("turn"),
-        "start",
-        "end",
-        F.coalesce("score", F.lit(-1e9)).alias("score"),
-        F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids"),
-    )
-    return known.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-
-
-def merged_path(word: Column, edges: Column) -> Column:
-    """Ids after merging neighbours by rank: cuts between pieces are ones in a string, and a merge
-    removes the only cut inside its edge."""
-
-    def merge(cuts: Column, edge: Column) -> Column:
-        width = edge["end"] - edge["start"] + 1
-        inside = F.substring(cuts, edge["start"] + 1, width)
-        closed = F.concat(F.lit("1"), F.repeat(F.lit("0"), width - 2), F.lit("1"))
-        single = (F.length(F.replace(inside, F.lit("0"), F.lit(""))) == 3) & F.startswith(inside, F.lit("1")) & F.endswith(inside, F.lit("1"))
-        return F.when(single, F.overlay(cuts, closed, edge["start"] + 1)).otherwise(cuts)
-
-    # A late merge can make an earlier one possible, hence the second pass.
-    cuts = F.aggregate(F.concat(edges, edges), F.repeat(F.lit("1"), F.length(word) + 1), merge)
-    closed = lambda e: F.concat(F.lit("1"), F.repeat(F.lit("0"), e["end"] - e["start"] - 1), F.lit("1"))
-    left = lambda c: F.filter(edges, lambda e: F.substring(c, e["start"] + 1, e["end"] - e["start"] + 1) == closed(e))
-    # Bound as an element of an array, so that the merges run once and not again for every edge.
-    used = F.flatten(F.transform(F.array(cuts), left))
-    return F.flatten(F.transform(F.array_sort(F.transform(used, lambda e: F.struct(e["start"], e["ids"].alias("ids")))), lambda e: e["ids"]))
-
-
-def best_path(word: Column, edges: Column) -> Column:
-    """Ids of the path with the greatest sum of scores (Viterbi); ``edges`` are sorted by their end."""
-    unreached = F.struct(F.lit(float("-inf")).alias("score"), F.array().cast("array<int>").alias("ids"))
-    origin = F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))
-    start = F.concat(F.array(origin), F.array_repeat(unreached, F.length(word)))
-
-    def extend(best: Column, edge: Column) -> Column:
-        before = F.element_at(best, edge["start"] + 1)
-        reached = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids"))
-        return F.transform(best, lambda b, i: F.when((i == edge["end"]) & (reached["score"] > b["score"]), reached).otherwise(b))
-
-    return F.element_at(F.aggregate(edges, start, extend), -1)["ids"]
-
-
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``word`` and ``ids`` for every distinct word."""
-    path = merged_path if model.merges else best_path
-    return lattice(words, model).select("word", path(F.col("word"), F.col("edges")).alias("ids"))
+def merged_path(word: str, pieces: dict[str, tuple[int, float]]) -> list[int]:
+    """Where pieces begin and end after merging neighbours by rank, the leftmost first among equal ranks."""
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size))  # of the piece that starts at a place
+    edges = [(-known[1], i, i + 1, i + 2) for i in range(size - 1) if (known := pieces.get(word[i : i + 2]))]
+    heapify(edges)
+    while edges:
+        _, start, middle, end = heappop(edges)
+        if ends[start] != middle or ends[middle] != end:
+            continue  # one of the two has merged with another neighbour
+        ends[start], ends[middle], before[end] = end, 0, start
+        if start and (known := pieces.get(word[before[start] : end])):
+            heappush(edges, (-known[1], before[start], start, end))
+        if end < size and (known := pieces.get(word[start : ends[end]])):
+            heappush(edges, (-known[1], start, end, ends[end]))
+    return [0, *filter(None, ends)]
+
+
+def best_path(word: str, pieces: dict[str, tuple[int, float]]) -> list[int]:
+    """Where pieces begin and end on the path with the greatest sum of scores (Viterbi)."""
+    longest = max(map(len, pieces), default=1)
+    scores, starts = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        edges = [(pieces[word[i:end]][1], i) for i in range(max(0, end - longest), end) if word[i:end] in pieces]
+        if word[end - 1] not in pieces:
+            edges.append((-1e9, end - 1))
+        score, start = max(((scores[i] + score, i) for score, i in edges), key=lambda reached: reached[0])
+        scores.append(score)
+        starts.append(start)
+    path = [len(word)]
+    while path[-1]:
+        path.append(starts[path[-1]])
+    return path[::-1]
+
+
+class PieceIds(dict):
+    """Maps a word to its ids as little-endian 32-bit integers."""
+
+    def __init__(self, model: PieceModel) -> None:
+        super().__init__()
+        self.pieces = {piece: (i, score) for piece, i, score in model.pieces}
+        self.first_byte, self.path = model.first_byte, merged_path if model.merges else best_path
+
+    def __missing__(self, word: str) -> bytes:
+        ids = []
+        for start, end in pairwise(self.path(word, self.pieces)):
+            known = self.pieces.get(word[start:end])
+            ids += [known[0]] if known else [self.first_byte + b for b in word[start:end].encode()]
+        packed = pack(f"<{len(ids)}i", *ids)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = packed
+        return packed
+
+    def of_text(self, text: str | None) -> bytes:
+        """The ids of a whole text, which has a space put before it."""
+        return b"".join(map(self.__getitem__, WORD.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
 
 
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id`` and the ``ids`` of every whole text."""
-    folder = run_folder(documents.sparkSession, "pieces")
-    rows = documents.select(F.col("doc_id").cast("long"), words_of(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("words"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    encoded = stage(encode_words(rows.select(F.explode("words").alias("word")).distinct(), model), f"{folder}/words")
-    placed = rows.select("row", F.posexplode("words").alias("place", "word")).join(encoded, "word")
-    texts = placed.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    ids = F.coalesce(F.flatten(F.col("parts.ids")), F.array().cast("array<int>"))
-    return rows.select("row", "doc_id").join(texts, "row", "left").select("doc_id", ids.alias("ids"))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = PieceIds(model)
+        for batch in batches:
+            ids = id_lists([words.of_text(text) for text in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
