@@ -17,13 +17,17 @@ from starforge.session import remove_run_folder, run_folder, stage
 from starforge.sources import csv_files as CF
 from starforge.streaming.feed import StreamPaths, _run
 
+# Every batch costs some seconds of its own, so it takes files by their size, however small they are.
+BYTES_PER_BATCH = 2 << 30
+
 
 def ingest_folder(
-    spark: SparkSession, folder: str, paths: StreamPaths, quarantine: str, files_per_trigger: int = 32
+    spark: SparkSession, folder: str, paths: StreamPaths, quarantine: str, files_per_trigger: int | None = None
 ) -> None:
-    """Ingest every CSV file under ``folder`` not yet recorded in the checkpoint."""
+    """Ingest every CSV file under ``folder`` not yet recorded in the checkpoint, in batches of ``BYTES_PER_BATCH`` or of so many files."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     stream = CF.text_lines(
-        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        spark.readStream.option(*limit)
         .option("recursiveFileLookup", "true")
         .text(folder, lineSep="\n")
     )
