@@ -99,23 +99,20 @@ def current_images(spark: SparkSession, output: str) -> DataFrame:
 
 
 def daily_totals(stream: DataFrame, paths: StreamPaths) -> None:
-    """Stream signed day contributions of each crash's latest image to a file sink."""
-    images = stream_images(stream).select(
-        "collision_id",
+    """Keep each crash's latest image as state; every batch writes those that it changed."""
+    image = F.struct(
         "delivered_at",
         "update_seq",
         F.col("crash_ts").cast("date").alias("calendar_date"),
         any_nonzero().alias("counts"),
-        "number_of_persons_injured",
-        "number_of_persons_killed",
-    )
-    deltas = images.groupBy("collision_id").applyInPandasWithState(
-        S.latest_image_deltas, S.CONTRIBUTION_SCHEMA, S.LATEST_STATE, "append", GroupStateTimeout.NoTimeout
+        F.col("number_of_persons_injured").alias("persons_injured"),
+        F.col("number_of_persons_killed").alias("persons_killed"),
     )
+    latest = stream_images(stream).groupBy("collision_id").agg(F.max(image).alias("latest"))
     q = (
-        deltas.writeStream.format("parquet")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .option("path", paths.output)
+        .foreachBatch(_batch_writer(paths.output))
         .trigger(availableNow=True)
         .start()
     )
@@ -123,16 +120,16 @@ def daily_totals(stream: DataFrame, paths: StreamPaths) -> None:
 
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Daily totals over the latest image of every crash, from the contribution sink."""
+    """Daily totals over the latest image of every crash, which is the greatest one written."""
+    latest = spark.read.parquet(output).groupBy("collision_id").agg(F.max("latest").alias("latest"))
     return (
-        spark.read.schema(S.CONTRIBUTION_SCHEMA).parquet(output)
+        latest.select("latest.*").where("counts")
         .groupBy("calendar_date")
         .agg(
-            F.sum("crashes").cast("long").alias("crashes"),
+            F.count(F.lit(1)).alias("crashes"),
             F.sum("persons_injured").cast("long").alias("persons_injured"),
             F.sum("persons_killed").cast("long").alias("persons_killed"),
         )
-        .where(F.col("crashes") > 0)
     )
 
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import run_folder
+from starforge.session import remove_run_folder, run_folder
 from starforge.sources import csv_files as CF
 from starforge.sources.feed import read_feed
 from starforge.sources.tables import read_table
@@ -22,6 +22,8 @@ from starforge.streaming import feed as FS
 
 # Rows per landed feed delivery (one file, written by one task).
 ROWS_PER_DELIVERY = 500_000
+# Small row groups let several tasks read one delivery.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def land_in_order(df: DataFrame, folder: str, order_col: str, min_deliveries: int = 4) -> int:
@@ -36,9 +38,15 @@ def land_in_order(df: DataFrame, folder: str, order_col: str, min_deliveries: in
     lo, hi, n = int(span["lo"]), int(span["hi"]), int(span["n"])
     deliveries = max(min_deliveries, math.ceil(n / ROWS_PER_DELIVERY))
     width = max(1, math.ceil((hi - lo + 1) / deliveries))
+    # Dealt once, so that each delivery reads its own rows and not the whole table.
+    dealt = run_folder(df.sparkSession, "deliveries")
+    number = F.floor((F.col(order_col) - lo) / width).cast("int")
+    df.withColumn("_delivery", number).write.partitionBy("_delivery").parquet(dealt)
+    parts = df.sparkSession.read.parquet(dealt)
     for k in range(deliveries):
-        part = df.where((F.col(order_col) >= lo + k * width) & (F.col(order_col) < lo + (k + 1) * width))
-        part.orderBy(order_col).coalesce(1).write.mode("append").parquet(folder)
+        part = parts.where(F.col("_delivery") == k).drop("_delivery").coalesce(1).sortWithinPartitions(order_col)
+        part.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+    remove_run_folder(df.sparkSession, dealt)
     return deliveries
 
 

@@ -16,27 +16,6 @@ from starforge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CONTRIBUTION_SCHEMA = T.StructType(
-    [
-        T.StructField("collision_id", T.LongType()),
-        T.StructField("calendar_date", T.DateType()),
-        T.StructField("crashes", T.LongType()),
-        T.StructField("persons_injured", T.LongType()),
-        T.StructField("persons_killed", T.LongType()),
-        T.StructField("update_seq", T.LongType()),
-    ]
-)
-LATEST_STATE = T.StructType(
-    [
-        T.StructField("delivered_at", T.TimestampNTZType()),
-        T.StructField("update_seq", T.LongType()),
-        T.StructField("calendar_date", T.DateType()),
-        T.StructField("counts", T.BooleanType()),
-        T.StructField("persons_injured", T.LongType()),
-        T.StructField("persons_killed", T.LongType()),
-    ]
-)
-
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("collision_id", T.LongType()),
@@ -62,43 +41,6 @@ WINDOW_STATE = T.StructType(
 )
 
 
-def _contribution(key, img, sign: int, seq) -> list:
-    """One signed contribution row of a crash image to its day (only when it counts)."""
-    return [key, img["calendar_date"], sign, sign * int(img["persons_injured"]), sign * int(img["persons_killed"]), seq]
-
-
-def latest_image_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep each crash's latest image; emit a retraction of the old day and an addition of the new.
-
-    Summing all emitted rows per day gives the totals over the latest images. Re-applying a
-    message that is already reflected changes nothing, so redeliveries are harmless.
-    """
-    (cid,) = key
-    frame = pd.concat(list(batches), ignore_index=True)
-    best = frame.sort_values(["delivered_at", "update_seq"]).iloc[-1]
-    old = None
-    if state.exists:
-        old = dict(zip(LATEST_STATE.fieldNames(), state.get))
-        if (old["delivered_at"], old["update_seq"]) >= (best["delivered_at"], best["update_seq"]):
-            return
-    new = {
-        "delivered_at": best["delivered_at"],
-        "update_seq": int(best["update_seq"]),
-        "calendar_date": best["calendar_date"],
-        "counts": bool(best["counts"]),
-        "persons_injured": int(best["number_of_persons_injured"]),
-        "persons_killed": int(best["number_of_persons_killed"]),
-    }
-    rows = []
-    if old is not None and old["counts"]:
-        rows.append(_contribution(cid, old, -1, new["update_seq"]))
-    if new["counts"]:
-        rows.append(_contribution(cid, new, 1, new["update_seq"]))
-    state.update(tuple(new[f] for f in LATEST_STATE.fieldNames()))
-    if rows:
-        yield pd.DataFrame(rows, columns=CONTRIBUTION_SCHEMA.fieldNames())
-
-
 def first_fatal_alert(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Emit one alert per crash: its fatal image with the smallest ``update_seq``, once."""
     if state.exists:
