@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
 
 from starforge.operators.nearest import nearest_known
+from starforge.session import shared_root
 
 
 def distance(a, b) -> float:
@@ -38,3 +40,16 @@ def test_equals_comparing_all_rows(spark):
 def test_without_any_value(spark):
     rows = [(1, 41.0, -80.0, None), (2, 42.0, -80.0, None)]
     assert nearest_known(spark.createDataFrame(rows, "line_no long, latitude double, longitude double, zip_code string"), "zip_code").isEmpty()
+
+
+def test_stores_little_more_than_its_rows(spark):
+    # Made-up places in one town, a third of them without a value.
+    chosen = random.Random(3)
+    rows = [(k, chosen.uniform(41, 41.3), chosen.uniform(-80.4, -80), None if k % 3 == 0 else f"{k % 50:05}") for k in range(20_000)]
+    folder = Path(shared_root(spark).removeprefix("file:")) / "starforge"
+    before = set(folder.glob("nearest-*"))
+    found = nearest_known(spark.createDataFrame(rows, "line_no long, latitude double, longitude double, zip_code string"), "zip_code")
+    assert found.count() == 6667
+    (run,) = set(folder.glob("nearest-*")) - before
+    size = lambda part: sum(f.stat().st_size for f in part.rglob("*.parquet") if f.is_file())
+    assert size(run) < 4 * size(run / "rows")
