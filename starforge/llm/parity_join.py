@@ -13,8 +13,9 @@ sketches are equal. Documents are therefore joined on block sketches within band
 * What is left is verified on the full shingle sets.
 
 Copies are one node from the start. A block that many nodes share isn't expanded into pairs:
-its members are first compared with two of them; those found connected need no comparison among
-themselves, and only members of different components are compared after that.
+some of its members lead it. A node is first compared with a few leaders of its blocks; those found
+connected need no comparison among themselves, and only members of different components are
+compared after that.
 
 Nulls and odd rows: null texts and texts without words have an empty set and link with nothing;
 repeated rows and ids are ordinary documents; a null id is reported as null and gives no
@@ -42,6 +43,7 @@ BAND_RATIO = 1.6
 BIT_WORDS = 16  # 64-bit words of the bit sketch
 BITS = [f"s{i}" for i in range(BIT_WORDS)]
 LEADER_ORDERS = 12
+COMPARED_LEADERS = 12  # per node
 NO_ID = -(1 << 63)
 
 
@@ -185,9 +187,13 @@ def similarity_components(documents: DataFrame, shingle_words: int = 5, percent:
     def side(name: str, column: str) -> DataFrame:
         return nodes.select(F.col("node").alias(column), *sketch).alias(name)
 
+    # A node is compared with the few leaders that it shares most blocks with. In a group of near copies almost every
+    # block has other leaders, and one link to the group is enough.
     leads = blocks.select("node", F.explode(F.array("lead", "other")).alias("lead")).where("node <> lead")
-    to_lead = leads.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
-    near = to_lead.join(side("x", "a"), "a").join(side("y", "b"), "b").where(_near(threshold)).select("a", "b")
+    ranked = leads.groupBy("node", "lead").agg(F.count(F.lit(1)).alias("blocks")).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("blocks", "lead")), False).alias("leads"))
+    closest = ranked.select("node", F.explode(F.slice("leads.lead", 1, COMPARED_LEADERS)).alias("lead"))
+    to_lead = closest.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
+    near = stage(to_lead.join(side("x", "a"), "a").join(side("y", "b"), "b").where(_near(threshold)).select("a", "b"), f"{folder}/near")
     links = _verified(near, nodes, documents, shingle_words, threshold, f"{folder}/first")
 
     # Now compare what shares a block but isn't connected yet: members outside their leader's
