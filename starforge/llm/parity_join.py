@@ -13,9 +13,9 @@ sketches are equal. Documents are therefore joined on block sketches within band
 * What is left is verified on the full shingle sets.
 
 Copies are one node from the start. A block that many nodes share isn't expanded into pairs:
-some of its members lead it. A node is first compared with a few leaders of its blocks; those found
-connected need no comparison among themselves, and only members of different components are
-compared after that.
+some of its members lead it. A node is compared with a few leaders of its blocks; those found
+connected need no comparison among themselves. Nodes still apart then meet other leaders, for as long as
+that connects any. Only then are all members of a block that are in different components compared.
 
 Nulls and odd rows: null texts and texts without words have an empty set and link with nothing;
 repeated rows and ids are ordinary documents; a null id is reported as null and gives no
@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +150,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_
 
     pairs = stage(pairs, f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one_each = nodes.join(wanted, "node").select(F.col("least_id").alias("_id")).distinct()
+    # Stored, so that Spark knows its size: where few texts are wanted, the others needn't be shuffled.
+    one_each = stage(nodes.join(wanted, "node").select(F.col("least_id").alias("_id")).distinct(), f"{folder}/wanted")
     texts = _texts(documents).withColumn("_id", F.coalesce("doc_id", F.lit(NO_ID))).join(one_each, "_id", "left_semi")
     sets = texts.select("text").mapInArrow(collect, "node long, members array<long>").dropDuplicates(["node"])
     sets = stage(sets.join(wanted, "node", "left_semi"), f"{folder}/sets")
@@ -161,6 +163,27 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_
     return stage(linked.where(F.col("_i") * 100 >= (F.col("_t") - F.col("_i")) * threshold.percent).select("a", "b"), f"{folder}/links")
 
 
+def _led(blocks: DataFrame) -> DataFrame:
+    """``key, node, lead, other``: the blocks that several nodes share, each with two leaders.
+
+    They are the least and the greatest node after a mask. Many masks take turns, so that a poorly connected leader
+    doesn't hold up a group.
+    """
+    mask = F.xxhash64(F.pmod("key", F.lit(LEADER_ORDERS)))
+    masked = blocks.withColumn("_m", F.col("node").bitwiseXOR(mask))
+    shared = masked.groupBy("key").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi")).where("_lo < _hi")
+    shared = shared.select("key", F.col("_lo").bitwiseXOR(mask).alias("lead"), F.col("_hi").bitwiseXOR(mask).alias("other"))
+    return blocks.join(shared, "key").distinct()
+
+
+def _led_by_linked(blocks: DataFrame, links: DataFrame) -> DataFrame:
+    """The same for blocks with links among their nodes: the two nodes with the most links lead, in two orders of equals."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = blocks.select("key", "node").join(degrees, "node", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    best = [F.max_by("node", F.col("_n") * (1 << 32) + F.pmod(F.xxhash64("node", "key", F.lit(i)), F.lit(1 << 32))) for i in range(2)]
+    return blocks.select("key", "node").join(ranked.groupBy("key").agg(best[0].alias("lead"), best[1].alias("other")), "key")
+
+
 def similarity_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     spark, threshold = documents.sparkSession, Threshold(percent)
@@ -173,47 +196,51 @@ def similarity_components(documents: DataFrame, shingle_words: int = 5, percent:
         f"{folder}/nodes",
     )
 
-    # Blocks that several nodes share, each with two leaders: the least and the greatest node after
-    # a mask. Many masks take turns, so that a poorly connected leader doesn't hold up a group.
-    keys = docs.select("node", F.explode("keys").alias("key"))
-    mask = F.xxhash64(F.pmod("key", F.lit(LEADER_ORDERS)))
-    masked = keys.withColumn("_m", F.col("node").bitwiseXOR(mask))
-    shared = masked.groupBy("key").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi")).where("_lo < _hi")
-    shared = shared.select("key", F.col("_lo").bitwiseXOR(mask).alias("lead"), F.col("_hi").bitwiseXOR(mask).alias("other"))
-    blocks = stage(keys.join(shared, "key").distinct(), f"{folder}/blocks")
-
     sketch = ["n", *BITS]
 
     def side(name: str, column: str) -> DataFrame:
         return nodes.select(F.col("node").alias(column), *sketch).alias(name)
 
-    # A node is compared with the few leaders that it shares most blocks with. In a group of near copies almost every
-    # block has other leaders, and one link to the group is enough.
-    leads = blocks.select("node", F.explode(F.array("lead", "other")).alias("lead")).where("node <> lead")
-    ranked = leads.groupBy("node", "lead").agg(F.count(F.lit(1)).alias("blocks")).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("blocks", "lead")), False).alias("leads"))
-    closest = ranked.select("node", F.explode(F.slice("leads.lead", 1, COMPARED_LEADERS)).alias("lead"))
-    to_lead = closest.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
-    near = stage(to_lead.join(side("x", "a"), "a").join(side("y", "b"), "b").where(_near(threshold)).select("a", "b"), f"{folder}/near")
-    links = _verified(near, nodes, documents, shingle_words, threshold, f"{folder}/first")
-
-    # Now compare what shares a block but isn't connected yet: members outside their leader's
-    # component with all others.
-    labels = component_labels(links)
-    label = lambda of, name: labels.select(F.col("node").alias(of), F.col("component").alias(name))
-    marked = (
-        blocks.join(label("node", "_c"), "node", "left")
-        .join(label("lead", "_l"), "lead", "left")
-        .select("key", "node", F.coalesce("_c", "node").alias("c"), F.coalesce("_l", "lead").alias("main"))
-    )
-    split = marked.where("c <> main").select("key").distinct()
-    open_blocks = stage(marked.join(split, "key", "left_semi").join(nodes.select("node", *sketch), "node"), f"{folder}/open")
+    def with_component(rows: DataFrame, of: str, name: str) -> DataFrame:
+        found = labels.select(F.col("node").alias(of), F.col("component").alias("_c"))
+        return rows.join(found, of, "left").withColumn(name, F.coalesce("_c", of)).drop("_c")
+
+    # In a group of near copies almost every block has other leaders, so a node is compared with the few that it shares
+    # most blocks with. One link to the group is enough; those that missed it meet other leaders in the next turn.
+    blocks = docs.select("node", F.explode("keys").alias("key"))
+    links = labels = compared = None
+    for turn in count():
+        blocks = stage(_led_by_linked(blocks, links) if turn else _led(blocks), f"{folder}/blocks-{turn}")
+        leads = blocks.select("node", F.explode(F.array("lead", "other")).alias("lead")).where("node <> lead")
+        leads = leads.groupBy("node", "lead").agg(F.count(F.lit(1)).alias("blocks"))
+        if turn:
+            leads = with_component(with_component(leads, "node", "c"), "lead", "l").where("c <> l")
+        ranked = leads.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("blocks", "lead")), False).alias("leads"))
+        closest = ranked.select("node", F.explode(F.slice("leads.lead", 1, COMPARED_LEADERS)).alias("lead"))
+        to_lead = closest.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
+        near = to_lead.join(side("x", "a"), "a").join(side("y", "b"), "b").where(_near(threshold)).select("a", "b")
+        near = stage(near.join(compared, ["a", "b"], "left_anti") if turn else near, f"{folder}/near-{turn}")
+        compared = compared.unionByName(near) if turn else near
+        if turn and near.isEmpty():
+            break
+        more = _verified(near, nodes, documents, shingle_words, threshold, f"{folder}/first" + (f"-{turn}" if turn else ""))
+        if turn and more.isEmpty():
+            break
+        links = links.unionByName(more) if turn else more
+        labels = component_labels(links)
+        # What shares a block but isn't connected yet: members outside their leader's component with all others.
+        marked = with_component(with_component(blocks, "node", "c"), "lead", "main").select("key", "node", "c", "main")
+        split = marked.where("c <> main").select("key").distinct()
+        blocks = open_blocks = stage(marked.join(split, "key", "left_semi"), f"{folder}/open-{turn}")
+
+    open_blocks = stage(open_blocks.join(nodes.select("node", *sketch), "node"), f"{folder}/open")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.c") != F.col("y.c"))
     once = (F.col("y.c") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
     crossing = (
         open_blocks.where("c <> main").alias("x").join(open_blocks.alias("y"), apart & once & _near(threshold))
         .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
         .distinct()
-        .join(near, ["a", "b"], "left_anti")
+        .join(compared, ["a", "b"], "left_anti")
     )
     more = _verified(crossing, nodes, documents, shingle_words, threshold, f"{folder}/second")
     labels = component_labels(links.unionByName(more))
