@@ -124,6 +124,16 @@ def test_records_cross_splits_of_a_file(spark, tmp_path):
     assert [r.cells for r in got] == rows
 
 
+def test_records_cross_blocks_of_a_split(spark, tmp_path, monkeypatch):
+    # Made-up cells, two of three with line breaks; a block holds four lines.
+    rows = [["a", "b"], *[[str(i), "x\n\ny" * (i % 3)] for i in range(300)]]
+    (tmp_path / "made_up.csv").write_text("".join(f'{a},"{b}"\n' for a, b in rows), encoding="utf-8")
+    monkeypatch.setattr(CF, "BLOCK_BITS", 2)
+    lines = CF.text_lines(spark.read.text(str(tmp_path), lineSep="\n"), F.lit("f"))
+    got = CF.file_cells(lines).orderBy("record_no").collect()
+    assert [(r.record_no, r.cells) for r in got] == list(enumerate(rows))
+
+
 def test_misplaced_quotes_are_reported(spark, tmp_path):
     import pytest
 
